@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.session import materialize, work_path
-from panelcast.sources.files import write_forecast
+from panelcast.sources.files import write_forecast, write_table
 from panelcast.sources.tables import Tables
 
 
@@ -21,6 +21,14 @@ def write_submission(forecast: DataFrame, name: str, decimals: int | None, gzip:
     return exact
 
 
+def write_table_output(df: DataFrame, name: str) -> DataFrame:
+    """Compute a table once (Parquet in the shared folder), write it as CSV with a
+    header beside it, and return the exact copy."""
+    exact = materialize(df, f"{name}-exact")
+    write_table(exact, work_path(exact.sparkSession, name), fmt="csv")
+    return exact
+
+
 def dense_panel_sql(start: str, end: str, value_sql: str, name: str = "panel", with_promotion: bool = True) -> str:
     """DuckDB CTEs for a densified window: observed dates x stores x items,
     exact repeats once, missing cells 0 (and promotion false).  ``value_sql`` is

@@ -43,16 +43,29 @@ def duck(data_dir: str, sql: str):
 
 
 def _norm(v):
-    if v is None:
+    """Make Spark and DuckDB values comparable: dates and timestamps as ISO
+    text, numpy scalars and arrays as Python values, NaN and NA as None."""
+    import datetime as dt
+
+    import numpy as np
+    import pandas as pd
+
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
-    if hasattr(v, "date") and callable(getattr(v, "date")) and type(v).__name__ == "Timestamp":
-        return v.to_pydatetime()
     return v
 
 
@@ -74,7 +87,12 @@ def assert_same_rows(spark_df, oracle_pdf, key=None, rel=1e-6):
     assert len(a) == len(b), f"row counts differ: spark {len(a)} oracle {len(b)}"
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, rb)
-            else:
-                assert x == y, (ra, rb)
+            assert _close(x, y, rel), (ra, rb)
+
+
+def _close(x, y, rel):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool) and not isinstance(y, bool):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-6)
+    return x == y
