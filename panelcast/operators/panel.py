@@ -190,3 +190,37 @@ def row_weights(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct fact row's scoring weight, matched by item (never by position)."""
     rows = distinct_facts(facts, columns=("id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"))
     return rows.join(products.select("item_nbr", "weight"), "item_nbr", "inner").select("id", "item_nbr", "weight")
+
+
+def densify_groups(cells: DataFrame, groups: Sequence[str], fill: Mapping[str, object]) -> DataFrame:
+    """Densify each group of ``cells`` on its own (for example each fold's train
+    and test range): the dates, stores and items crossed are those observed in
+    the group.
+
+    The per-group date and store arrays form a table with one row per group
+    (bounded by the number of groups, a parameter such as folds x roles), which
+    is broadcast; everything else follows :func:`densify`.
+    """
+    g = list(groups)
+    values = [c for c in cells.columns if c not in (*CELL_KEYS, *g)]
+    axes = cells.groupBy(*g).agg(
+        F.sort_array(F.collect_set("date")).alias("_dates"), F.sort_array(F.collect_set("store_nbr")).alias("_stores")
+    )
+    series = cells.groupBy(*g, *SERIES_KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("date"), F.struct(*values)))).alias("_obs")
+    )
+    pairs = (
+        cells.select(*g, "item_nbr")
+        .distinct()
+        .join(F.broadcast(axes), g)
+        .select(*g, F.explode("_stores").alias("store_nbr"), "item_nbr", "_dates")
+    )
+    grid = pairs.join(series, [*g, *SERIES_KEYS], "left").select(
+        *g, F.explode("_dates").alias("date"), *SERIES_KEYS, "_obs"
+    )
+    out = []
+    for c in values:
+        v = F.element_at(F.col("_obs"), F.col("date"))[c]
+        default = fill.get(c)
+        out.append((F.coalesce(v, F.lit(default)) if default is not None else v).alias(c))
+    return grid.select(*g, *CELL_KEYS, *out)
