@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.session import materialize, work_path
+from panelcast.session import materialize, ship_package, work_path
 from panelcast.sources.files import write_forecast, write_table
 from panelcast.sources.tables import Tables
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
+    ship_package(spark)
     return Tables(spark, data_dir)
 
 

@@ -79,3 +79,32 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``panelcast`` importable in Python workers (once per context).
+
+    Vectorized UDFs and batch transforms refer to library functions by module,
+    so executors need the package.  On a cluster it is normally installed on
+    the executors or passed with ``--py-files``; when the shared folder is a
+    local path (local mode) the package is zipped there and added here.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_panelcast_shipped", False):
+        return
+    root = checkpoint_root(spark)
+    local = root.startswith("file:") or "://" not in root
+    if local:
+        import panelcast
+
+        pkg_dir = os.path.dirname(os.path.abspath(panelcast.__file__))
+        folder = work_path(spark, "package").replace("file:", "")
+        os.makedirs(folder)
+        archive = shutil.make_archive(
+            os.path.join(folder, "panelcast"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="panelcast"
+        )
+        sc.addPyFile(archive)
+    sc._panelcast_shipped = True
