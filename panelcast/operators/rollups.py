@@ -62,9 +62,16 @@ def family_correlation(rollup: DataFrame, families: list[str]) -> DataFrame:
     renamed = wide.select(*[F.coalesce(wide[i + 1], F.lit(0.0)).alias(c) for i, c in enumerate(cols)])
     vec = VectorAssembler(inputCols=cols, outputCol="v").transform(renamed).select("v")
     matrix = Correlation.corr(vec, "v", "pearson").head()[0].toArray()
-    rows = [
-        (a, b, None if math.isnan(matrix[i][j]) else float(max(-1.0, min(1.0, matrix[i][j]))))
-        for i, a in enumerate(families)
-        for j, b in enumerate(families)
-    ]
+    # A constant series has no correlation; the variance check is explicit
+    # because the matrix may carry a finite value for it.
+    spread = renamed.agg(*[(F.max(c) > F.min(c)).alias(c) for c in cols]).first()
+    varies = [bool(spread[c]) for c in cols]
+
+    def value(i: int, j: int):
+        v = matrix[i][j]
+        if not (varies[i] and varies[j]) or math.isnan(v):
+            return None
+        return 1.0 if i == j else float(max(-1.0, min(1.0, v)))
+
+    rows = [(a, b, value(i, j)) for i, a in enumerate(families) for j, b in enumerate(families)]
     return spark.createDataFrame(rows, "family_a string, family_b string, corr double")
