@@ -11,7 +11,10 @@ How the grid is built (the plan that matters at scale):
    length and by the number of stores.
 2. The window's fact rows are grouped by series ``(store_nbr, item_nbr)`` into
    one map ``date -> values`` per series (at most one entry per day of the
-   window), a hash-partitioned aggregate.
+   window), a hash-partitioned aggregate.  The map is built from a set, so
+   exact repeated rows collapse in the same pass and no separate ``distinct``
+   shuffle is needed; two different rows for one cell would fail the map build
+   instead of silently doubling the cell.
 3. Every observed item is paired with every observed store, the pairs are
    joined to the series maps on ``(store_nbr, item_nbr)``, and only then is the
    date array exploded.  The shuffle therefore carries the sparse facts and the
@@ -75,7 +78,7 @@ def densify(
 ) -> DataFrame:
     """Cross the observed dates, stores and items of ``cells``.
 
-    ``cells`` must be unique per ``keys`` (date, store, item).  Every non-key
+    ``cells`` must be unique per ``keys`` up to exact repeats, which count once.  Every non-key
     column is carried; a cell without a row takes the value in ``fill`` for its
     column (``None`` or a missing entry leaves it null).  A present row whose
     value is null also takes the fill value, so ``fill`` doubles as null
@@ -86,7 +89,7 @@ def densify(
     dates = cells.select(F.sort_array(F.collect_set(date_c))).scalar()
     stores = cells.select(F.sort_array(F.collect_set(store_c))).scalar()
     series = cells.groupBy(store_c, item_c).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(date_c), F.struct(*values)))).alias("_obs")
+        F.map_from_entries(F.collect_set(F.struct(F.col(date_c), F.struct(*values)))).alias("_obs")
     )
     pairs = cells.select(item_c).distinct().select(F.explode(stores).alias(store_c), item_c)
     grid = pairs.join(series, [store_c, item_c], "left").select(
@@ -112,7 +115,7 @@ def densify_window(
     Default fill: sales 0, promotion false, id stays null on new cells.
     """
     fill = {"unit_sales": 0.0, "onpromotion": False} if fill is None else fill
-    cells = distinct_facts(facts, start, end, columns=(*CELL_KEYS, *columns))
+    cells = facts.filter(in_range("date", start, end)).select(*CELL_KEYS, *columns)
     return densify(cells, fill)
 
 
@@ -127,10 +130,10 @@ def log_panel(facts: DataFrame, start, end, with_promotion: bool = True, with_id
 def fill_for_pairs(facts: DataFrame, pairs: DataFrame, start, end) -> DataFrame:
     """Zero-filled history of given ``(store_nbr, item_nbr)`` pairs on the observed
     dates of the window.  Pairs are matched by column name."""
-    cells = distinct_facts(facts, start, end, columns=(*CELL_KEYS, "unit_sales", "onpromotion"))
+    cells = facts.filter(in_range("date", start, end)).select(*CELL_KEYS, "unit_sales", "onpromotion")
     dates = cells.select(F.sort_array(F.collect_set("date"))).scalar()
     series = cells.groupBy(*SERIES_KEYS).agg(
-        F.map_from_entries(F.collect_list(F.struct("date", F.struct("unit_sales", "onpromotion")))).alias("_obs")
+        F.map_from_entries(F.collect_set(F.struct("date", F.struct("unit_sales", "onpromotion")))).alias("_obs")
     )
     grid = (
         pairs.select(*SERIES_KEYS)
@@ -207,7 +210,7 @@ def densify_groups(cells: DataFrame, groups: Sequence[str], fill: Mapping[str, o
         F.sort_array(F.collect_set("date")).alias("_dates"), F.sort_array(F.collect_set("store_nbr")).alias("_stores")
     )
     series = cells.groupBy(*g, *SERIES_KEYS).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("date"), F.struct(*values)))).alias("_obs")
+        F.map_from_entries(F.collect_set(F.struct(F.col("date"), F.struct(*values)))).alias("_obs")
     )
     pairs = (
         cells.select(*g, "item_nbr")
