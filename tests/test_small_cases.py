@@ -142,3 +142,12 @@ def test_forecast_correlation_dot_and_blend(spark):
 def test_canberra_distance(spark):
     df = spark.createDataFrame([([0.0, 1.0, 2.0], [0.0, 3.0, 0.0])], "a array<double>, b array<double>")
     assert df.select(canberra("a", "b")).first()[0] == pytest.approx(1.5)
+
+
+def test_narrow_types_casts_known_columns_only(spark):
+    from panelcast.functions.types import narrow_types
+
+    df = spark.createDataFrame([(1, 2, 3.5, 1, "x")], "store_nbr bigint, item_nbr bigint, unit_sales double, perishable int, other string")
+    out = narrow_types(df)
+    assert dict(out.dtypes) == {"store_nbr": "smallint", "item_nbr": "int", "unit_sales": "float", "perishable": "boolean", "other": "string"}
+    assert out.first().perishable is True
