@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.session import materialize
+
 
 def family_daily_sums(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Raw (unclipped) sales summed by day and family for rows with a product
@@ -59,7 +61,11 @@ def family_correlation(rollup: DataFrame, families: list[str]) -> DataFrame:
     cols = [f"_f{i}" for i in range(len(families))]
     # Pivot columns follow ``families`` after the date; select them by position
     # because family labels may hold any character.
-    renamed = wide.select(*[F.coalesce(wide[i + 1], F.lit(0.0)).alias(c) for i, c in enumerate(cols)])
+    # One row per day: written once, then read by both the correlation and the
+    # variance pass instead of recomputing the rollup from the facts twice.
+    renamed = materialize(
+        wide.select(*[F.coalesce(wide[i + 1], F.lit(0.0)).alias(c) for i, c in enumerate(cols)]), "family-wide"
+    )
     vec = VectorAssembler(inputCols=cols, outputCol="v").transform(renamed).select("v")
     matrix = Correlation.corr(vec, "v", "pearson").head()[0].toArray()
     # A constant series has no correlation; the variance check is explicit
