@@ -18,7 +18,8 @@ instead, which gives the same answer and combines before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,9 @@ def _stretches(length: int):
         for batch in batches:
             data, ends = text_bytes(batch.column("text"))
             anchor, whole, text, start, size = ruled_windows(data, ends, length)
-            row = batch.column("row").to_numpy()[text] if len(text) else np.empty(0, np.int64)
+            row, scope = (batch.column(c).to_numpy()[text] if len(text) else np.empty(0, np.int64) for c in ("row", "scope"))
             yield pa.RecordBatch.from_arrays(
-                [anchor.view(np.int64), whole.view(np.int64), row, start << _SIZE_BITS | size], ["anchor", "whole", "row", "at"]
+                [anchor.view(np.int64) ^ scope, whole.view(np.int64), row, start << _SIZE_BITS | size], ["anchor", "whole", "row", "at"]
             )
 
     return run
@@ -65,15 +66,9 @@ def _cut_out(length: int):
     return run
 
 
-def _merged(batches: Iterator[pa.RecordBatch], most: int = 4096) -> Iterator[pa.RecordBatch]:
-    """Join very small batches, so that each costs no transfer of its own."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held[-1:]) + len(held) > most or len(held) >= 512:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the small batches of single texts, so that each costs no transfer of its own."""
+    while held := list(islice(batches, 256)):
         yield pa.concat_batches(held)
 
 
@@ -116,18 +111,31 @@ def _digests(length: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, at, piece in zip(*(batch.column(c).to_pylist() for c in ("row", "at", "piece"))):
+            for anchor, row, at, piece in zip(*(batch.column(c).to_pylist() for c in ("anchor", "row", "at", "piece"))):
                 n, data = at & ((1 << _SIZE_BITS) - 1), np.frombuffer(piece, np.uint8)
                 one, half = RollingHash(data), length // 2
                 yield pa.RecordBatch.from_arrays(
-                    [one(slice(0, n), slice(length, length + n)).view(np.int64), one(slice(0, n), slice(half, half + n)).view(np.int64), np.full(n, row), (at >> _SIZE_BITS) + np.arange(n)],
-                    ["digest", "half", "row", "start"],
+                    [np.full(n, anchor), one(slice(0, n), slice(length, length + n)).view(np.int64), one(slice(0, n), slice(half, half + n)).view(np.int64), np.full(n, row), (at >> _SIZE_BITS) + np.arange(n)],
+                    ["anchor", "digest", "half", "row", "start"],
                 )
 
     return run
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inside(text: bytes, start: int, stop: int, whole: str) -> tuple[int, int]:
+    """The span without characters, or words, that it would split."""
+    if whole == "characters":
+        splits = lambda i: i < len(text) and text[i] & 0xC0 == 0x80
+    else:
+        splits = lambda i: 0 < i < len(text) and not text[i - 1 : i].isspace() and not text[i : i + 1].isspace()
+    while start < stop and splits(start):
+        start += 1
+    while start < stop and splits(stop):
+        stop -= 1
+    return start, stop
+
+
+def _cut(batches: Iterable[pa.RecordBatch], names: list[str], whole: str | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, spans = [], [], []
         for text, found in zip(texts(batch.column("text")), batch.column("found").to_pylist()):
@@ -137,30 +145,38 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     merged[-1][1] = max(merged[-1][1], stop)
                 else:
                     merged.append([start, stop])
+            if whole:
+                merged = [[i, j] for i, j in (_inside(text, *span, whole) for span in merged) if j > i]
             edges = [0, *(x for span in merged for x in span), len(text)]
             kept.append(b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2])) if merged else text)
             removed.append(len(text) - len(kept[-1]))
             spans.append([{"start": i, "stop": j} for i, j in merged])
-        names = [n for n in batch.schema.names if n not in ("text", "row", "found")]
         span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in names), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, span)],
+            [*(batch.column(f"_{i}") for i in range(len(names))), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, span)],
             [*names, "kept", "n_removed", "spans"],
         )
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most_stretches: int = MOST_STRETCHES) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, scope: str | None = None, carry: Sequence[str] = (), whole: str | None = None, most_stretches: int = MOST_STRETCHES) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts elsewhere.
 
-    Returns one row per input row: ``key``, ``kept`` (the remaining bytes),
-    ``n_removed`` and ``spans`` (the removed byte ranges, merged and in order).
+    Returns one row per input row: ``key``, the columns of ``carry``, ``kept`` (the
+    remaining bytes), ``n_removed`` and ``spans`` (the removed byte ranges, merged
+    and in order).  With ``scope``, a column, only texts of equal scope are held
+    against each other.  ``whole`` is "characters" or "words" to leave those that a
+    span would split; ``kept`` is then valid UTF-8.
     A null text counts as empty.  Rows equal in key and text are copies of each
     other, so all their text goes.  Texts shorter than ``length`` stay whole.
-    Other columns are ignored.
+  
+    Columns not carried are ignored.
     """
-    docs = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    docs = docs.withColumn("row", row_key(key, "text"))
-    found = docs.select("row", "text").mapInArrow(_stretches(length), "anchor long, whole long, row long, at long")
+    carried = [key, *(c for c in carry if c != key)]
+    types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
+    within = F.lit(0).cast("long") if scope is None else F.xxhash64(scope)
+    docs = docs.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(carried)), F.coalesce(F.col(text), F.lit("")).alias("text"), within.alias("scope"))
+    docs = docs.withColumn("row", row_key("_0", "text", "scope"))
+    found = docs.select("row", "scope", "text").mapInArrow(_stretches(length), "anchor long, whole long, row long, at long")
     repeated = (
         found.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
@@ -181,16 +197,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         mixed.join(kinds.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select("row", "at"),
     ]
     start = F.shiftright("at", _SIZE_BITS)
-    whole = spans[0].unionAll(spans[1]).select("row", start.alias("start"), (start + F.col("at").bitwiseAND((1 << _SIZE_BITS) - 1) + length - 1).alias("stop"))
+    covered = spans[0].unionAll(spans[1]).select("row", start.alias("start"), (start + F.col("at").bitwiseAND((1 << _SIZE_BITS) - 1) + length - 1).alias("stop"))
     small = pieces
     if not crowded.isEmpty():
         small = pieces.join(crowded, "anchor", "left_anti")
-        windows = pieces.join(crowded, "anchor", "left_semi").mapInArrow(lambda b: _merged(_digests(length)(b)), "digest long, half long, row long, start long")
-        often = windows.groupBy("digest", "half").count().filter("count > 1").drop("count")
-        whole = whole.unionAll(windows.join(often, ["digest", "half"]).select("row", "start", (F.col("start") + length).alias("stop")))
+        windows = pieces.join(crowded, "anchor", "left_semi").mapInArrow(lambda b: _merged(_digests(length)(b)), "anchor long, digest long, half long, row long, start long")
+        often = windows.groupBy("anchor", "digest", "half").count().filter("count > 1").drop("count")
+        covered = covered.unionAll(windows.join(often, ["anchor", "digest", "half"]).select("row", "start", (F.col("start") + length).alias("stop")))
     sharded = small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_order_shards(length), "row long, start long, stop long")
-    per_row = whole.unionAll(sharded).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-    kind = docs.schema[key].dataType.simpleString()
+    per_row = covered.unionAll(sharded).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     return docs.join(per_row, "row", "left").mapInArrow(
-        _cut, f"`{key}` {kind}, kept binary, n_removed long, spans array<struct<start: long, stop: long>>"
+        lambda b: _cut(b, carried, whole), f"{types}, kept binary, n_removed long, spans array<struct<start: long, stop: long>>"
     )
