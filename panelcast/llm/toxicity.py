@@ -108,7 +108,7 @@ def _calibrated(model: ToxicityModel, labelled: Sequence[tuple[bytes, int]], ste
     return ToxicityModel((model.weights * line[0]).astype(np.float32), float(model.bias * line[0] + line[1]))
 
 
-def fit(texts_labelled: Sequence[tuple[bytes, int]], epochs: int = 5, least_steps: int = 600, batch: int = 256, rate: float = 0.5, seed: int = 1) -> ToxicityModel:
+def fit(texts_labelled: Sequence[tuple[bytes, int]], epochs: int = 5, least_steps: int = 600, batch: int = 256, rate: float = 2.0, seed: int = 1) -> ToxicityModel:
     """Train n-gram vectors and softmax weights together on labelled texts.
 
     All passages of a clean text are clean.  Of a toxic text, every passage is
@@ -140,7 +140,7 @@ def fit(texts_labelled: Sequence[tuple[bytes, int]], epochs: int = 5, least_step
     count = np.bincount(word, minlength=len(index))
     offset = np.cumsum(count) - count
     label, owner = np.array(label), np.array(owner)
-    seen, seen_top, used = np.full(len(vectors), 1e-6, np.float32), np.full(top.shape, 1e-6), np.ones(len(passages), bool)
+    seen, seen_top, used = np.full(len(vectors), 1e-5, np.float32), np.full(top.shape, 1e-6), np.ones(len(passages), bool)
     chance = np.zeros(len(passages))
     for _ in range(max(epochs, -(-least_steps * batch // len(passages)))):
         order = rng.permutation(np.flatnonzero(used))
