@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import rows_of
 
-WORDS_KEPT = 1_000_000  # the memory starts afresh beyond this many words
+WORDS_KEPT = 500_000  # the memory starts afresh beyond this many words
 _UNEVEN = re.compile(r"\s\s|^\s|\s$")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 

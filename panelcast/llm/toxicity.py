@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import texts
+from panelcast.llm.batches import rows_of, texts
 from panelcast.llm.decontaminate import words_of
 from panelcast.llm.suffixes import RollingHash
 
@@ -27,7 +27,7 @@ DIMENSIONS = 8
 PASSAGE_WORDS = 32
 MOST_LABELLED = 2500  # labelled texts of each class the model is fitted on
 MOST_PASSAGES = 32  # passages of one labelled text used for fitting
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 
 
 def subwords(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +199,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, key: str = "doc_id",
     carried = [key, *(c for c in carry if c != key)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rows_of(batches, 256):
             scores = model.score(list(texts(batch.column("_scored"))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), pa.array(scores, pa.float64())], [*carried, "score"])
 

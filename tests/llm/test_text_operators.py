@@ -273,9 +273,11 @@ def test_licenses(spark):
 def test_toxicity_learns_word_parts(spark):
     """The insults are invented stems; held-out texts use endings the model has not seen."""
     rng = random.Random(3)
+    known = words(rng, 500).split()
+    prose = lambda n: " ".join(rng.choices(known, k=n))
     ending = lambda kinds: "".join(rng.choice(kinds) for _ in range(2))
-    clean = [words(rng, rng.randint(20, 200)) for _ in range(600)]
-    toxic = lambda kinds: [f"{words(rng, 15)} zlorg{ending(kinds)} {words(rng, rng.randint(5, 150))}" for _ in range(150)]
+    clean = [prose(rng.randint(20, 200)) for _ in range(600)]
+    toxic = lambda kinds: [f"{prose(15)} zlorg{ending(kinds)} {prose(rng.randint(5, 150))}" for _ in range(150)]
     seen, unseen = toxic(["ti", "on", "er"]), toxic(["sha", "nd", "9"])
     docs = [(i, t) for i, t in enumerate(clean[:300] + seen + clean[300:] + unseen)] + [(5000, None), (5001, "")]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
