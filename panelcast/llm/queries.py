@@ -24,6 +24,7 @@ from panelcast.llm.toxicity import fit_toxicity, toxicity_scores
 from panelcast.session import ship_package, work_path
 
 TOXIC_FROM = 0.3
+TEXTS_AT_ONCE = 1000  # texts that Spark hands to a Python worker at a time
 
 
 def tokenizer(name: str, folder: str | None = None) -> str:
@@ -32,7 +33,9 @@ def tokenizer(name: str, folder: str | None = None) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder.  Text rows are large, so Python workers get fewer at once."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

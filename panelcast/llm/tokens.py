@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import rows_of
 
-WORDS_KEPT = 500_000  # the memory starts afresh beyond this many words
+WORDS_KEPT = 300_000  # the memory starts afresh beyond this many words
 _UNEVEN = re.compile(r"\s\s|^\s|\s$")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -64,7 +64,7 @@ class WordTokens:
         return [head + b"".join(map(self.words.__getitem__, words)) for head, words in zip(first, split)]
 
 
-@lru_cache(2)
+@lru_cache(1)
 def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 

@@ -27,7 +27,7 @@ DIMENSIONS = 8
 PASSAGE_WORDS = 32
 MOST_LABELLED = 2500  # labelled texts of each class the model is fitted on
 MOST_PASSAGES = 32  # passages of one labelled text used for fitting
-WORDS_KEPT = 500_000
+WORDS_KEPT = 100_000
 
 
 def subwords(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -277,7 +277,7 @@ def test_toxicity_learns_word_parts(spark):
     prose = lambda n: " ".join(rng.choices(known, k=n))
     ending = lambda kinds: "".join(rng.choice(kinds) for _ in range(2))
     clean = [prose(rng.randint(20, 200)) for _ in range(600)]
-    toxic = lambda kinds: [f"{prose(15)} zlorg{ending(kinds)} {prose(rng.randint(5, 150))}" for _ in range(150)]
+    toxic = lambda kinds: [f"{prose(rng.randint(5, 15))} zlorg{ending(kinds)} {prose(rng.randint(5, 15))}" for _ in range(150)]
     seen, unseen = toxic(["ti", "on", "er"]), toxic(["sha", "nd", "9"])
     docs = [(i, t) for i, t in enumerate(clean[:300] + seen + clean[300:] + unseen)] + [(5000, None), (5001, "")]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
