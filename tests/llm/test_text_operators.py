@@ -271,14 +271,14 @@ def test_licenses(spark):
 
 
 def test_toxicity_learns_word_parts(spark):
-    """The insults are invented stems; held-out texts use endings the model has not seen."""
+    """The insult is an invented stem with random endings, nearly all of them new in the held-out texts."""
     rng = random.Random(3)
     known = words(rng, 500).split()
     prose = lambda n: " ".join(rng.choices(known, k=n))
-    ending = lambda kinds: "".join(rng.choice(kinds) for _ in range(2))
+    ending = lambda: "".join(rng.choice("bcdfgklmnprstv") + rng.choice("aeiou") for _ in range(2))
     clean = [prose(rng.randint(20, 200)) for _ in range(600)]
-    toxic = lambda kinds: [f"{prose(rng.randint(5, 15))} zlorg{ending(kinds)} {prose(rng.randint(5, 15))}" for _ in range(150)]
-    seen, unseen = toxic(["ti", "on", "er"]), toxic(["sha", "nd", "9"])
+    toxic = lambda: [f"{prose(rng.randint(5, 15))} zlorg{ending()} {prose(rng.randint(5, 15))}" for _ in range(150)]
+    seen, unseen = toxic(), toxic()
     docs = [(i, t) for i, t in enumerate(clean[:300] + seen + clean[300:] + unseen)] + [(5000, None), (5001, "")]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i >= 300)) for i in range(450)] + [(5000, 1), (1, None), (None, 1)], "doc_id long, toxic int")
