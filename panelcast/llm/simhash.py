@@ -79,7 +79,7 @@ def near_fingerprints(marks: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("max_distance is 0, 1 or 2")
     # The table is small but each row makes 65 probes: spread it over all tasks.
     tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marks = marks.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    marks = marks.select("fingerprint").distinct().repartition(tasks)
     probes = marks.select("fingerprint", F.explode(_ball("fingerprint")).alias("slot"))
     if max_distance < 2:
         table = marks.select(F.col("fingerprint").alias("slot"))
