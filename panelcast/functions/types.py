@@ -18,16 +18,15 @@ NARROW_TYPES = {
     "day_index": "smallint",
     "class": "smallint",
     "cluster": "smallint",
-    "weekday": "tinyint",
+    "weekday": "smallint",
     "family_code": "smallint",
     "city_code": "smallint",
     "state_code": "smallint",
-    "type_code": "tinyint",
+    "type_code": "smallint",
     "onpromotion": "boolean",
     "weekend": "boolean",
     "salary": "boolean",
     "perishable": "boolean",
-    "unit_sales": "float",
 }
 
 

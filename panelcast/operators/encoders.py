@@ -31,6 +31,19 @@ def add_label_codes(df: DataFrame, columns: Sequence[str], suffix: str = "_code"
     return out
 
 
+def column_names(labels: Sequence, prefix: str = "") -> list[str]:
+    """A column name for each label.  Spark compares names without case, so a
+    name that an earlier label has already taken gets the first free number."""
+    taken, out = set(), []
+    for label in labels:
+        name, n = f"{prefix}{label}", 2
+        while name.lower() in taken:
+            name, n = f"{prefix}{label}#{n}", n + 1
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def one_hot(df: DataFrame, columns: Sequence[str], levels: dict[str, Sequence] | None = None) -> DataFrame:
     """One boolean indicator column per level of each column (every level kept).
 
@@ -43,7 +56,7 @@ def one_hot(df: DataFrame, columns: Sequence[str], levels: dict[str, Sequence] |
         values = levels.get(c) if levels and c in levels else [
             r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).collect()
         ]
-        out = out.withColumns({f"{c}_{v}": (F.col(c) == F.lit(v)) for v in values})
+        out = out.withColumns({n: F.col(c) == F.lit(v) for n, v in zip(column_names(values, f"{c}_"), values)})
     return out
 
 

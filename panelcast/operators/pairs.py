@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def all_pairs(history: DataFrame, future: DataFrame) -> DataFrame:
     )
 
 
+def union_pairs(sources: dict[str, DataFrame]) -> DataFrame:
+    """Distinct pairs of all sources, with a flag named after each source."""
+    marked = [distinct_pairs(df).select(*PAIR_KEYS, *[F.lit(n == flag).alias(n) for n in sources]) for flag, df in sources.items()]
+    return reduce(DataFrame.unionAll, marked).groupBy(*PAIR_KEYS).agg(*[F.bool_or(n).alias(n) for n in sources])
+
+
 def pair_difference(history: DataFrame, future: DataFrame) -> DataFrame:
     """Pairs in exactly one side: ``side`` is ``future_only`` or ``history_only``."""
     both = all_pairs(history, future)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.encoders import column_names
 from panelcast.session import materialize
 
 
@@ -41,9 +42,14 @@ def family_daily_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     return zero_fill_families(family_daily_sums(facts, products), products)
 
 
-def family_daily_wide(rollup: DataFrame, families: list[str]) -> DataFrame:
-    """One row per sales day, one column per family (in the given order)."""
-    return rollup.groupBy("date").pivot("family", families).agg(F.sum("unit_sales"))
+def family_daily_wide(rollup: DataFrame, families: list[str], names: list[str] | None = None) -> DataFrame:
+    """One row per sales day, one column per family in the given order.
+
+    Columns are named by family; labels that differ only in case get a number.
+    """
+    return rollup.groupBy("date").agg(
+        *[F.sum(F.when(F.col("family") == f, F.col("unit_sales"))).alias(n) for f, n in zip(families, names or column_names(families))]
+    )
 
 
 def family_correlation(rollup: DataFrame, families: list[str]) -> DataFrame:
@@ -57,14 +63,11 @@ def family_correlation(rollup: DataFrame, families: list[str]) -> DataFrame:
     from pyspark.ml.stat import Correlation
 
     spark = rollup.sparkSession
-    wide = family_daily_wide(rollup, families)
     cols = [f"_f{i}" for i in range(len(families))]
-    # Pivot columns follow ``families`` after the date; select them by position
-    # because family labels may hold any character.
     # One row per day: written once, then read by both the correlation and the
     # variance pass instead of recomputing the rollup from the facts twice.
     renamed = materialize(
-        wide.select(*[F.coalesce(wide[i + 1], F.lit(0.0)).alias(c) for i, c in enumerate(cols)]), "family-wide"
+        family_daily_wide(rollup, families, cols).select(*[F.coalesce(c, F.lit(0.0)).alias(c) for c in cols]), "family-wide"
     )
     vec = VectorAssembler(inputCols=cols, outputCol="v").transform(renamed).select("v")
     matrix = Correlation.corr(vec, "v", "pearson").head()[0].toArray()

@@ -36,6 +36,23 @@ FROM h FULL OUTER JOIN f ON h.item_nbr = f.item_nbr AND h.store_nbr = f.store_nb
 """
 
 
+def union_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store-product pair of history, the rows to forecast or a submitted
+    forecast, flagged by source.  Submitted ids stand for the pair of their row."""
+    t = tables(spark, data_dir)
+    submitted = t.forecast_rows.join(t.submitted_forecasts.select("id"), "id", "left_semi")
+    return PR.union_pairs({"in_history": t.daily_units, "in_future": t.forecast_rows, "in_submission": submitted})
+
+
+UNION_KEY_SETS_SQL = """
+WITH k AS (
+  SELECT item_nbr, store_nbr, true AS h, false AS f, false AS s FROM daily_units
+  UNION ALL SELECT item_nbr, store_nbr, false, true, id IN (SELECT id FROM submitted_forecasts) FROM forecast_rows)
+SELECT item_nbr, store_nbr, bool_or(h) AS in_history, bool_or(f) AS in_future, bool_or(s) AS in_submission
+FROM k GROUP BY item_nbr, store_nbr
+"""
+
+
 def unseen_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs only among the rows to forecast and pairs only in history; each set
     is also written as its own CSV table with a header."""

@@ -70,6 +70,24 @@ GROUP BY t.fold_id
 """
 
 
+def holdout_score_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does the promotion-aware forecast fail?  Its error on each fold by
+    product family and store type."""
+    t = tables(spark, data_dir)
+    cells = B.scored_cells(promo_mean_panel(spark, data_dir), HALF_MONTH_FOLDS, ["store_nbr", "item_nbr", "onpromotion"], "y", "mean", t.products)
+    cells = cells.join(t.products.select("item_nbr", "family"), "item_nbr").join(t.stores.select("store_nbr", "type"), "store_nbr", "left")
+    squares = F.sum(F.col("weight") * F.pow(F.col("forecast") - F.col("y"), F.lit(2)))
+    return cells.groupBy(F.col("fold_id").cast("int").alias("fold_id"), "family", "type").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("weight").alias("weight_sum"), F.sqrt(F.try_divide(squares, F.sum("weight"))).alias("nwrmsle")
+    )
+
+
+HOLDOUT_SCORE_BY_FAMILY_SQL = PROMO_MEAN_BACKTEST_SQL.replace(
+    "SELECT t.fold_id::INTEGER AS fold_id, count(*) AS n_rows,",
+    "SELECT t.fold_id::INTEGER AS fold_id, w.family, s.type, count(*) AS n_rows, sum(w.weight) AS weight_sum,",
+).replace("FROM test t", "FROM test t LEFT JOIN stores s ON s.store_nbr = t.store_nbr").replace("GROUP BY t.fold_id\n", "GROUP BY t.fold_id, w.family, s.type\n")
+
+
 def median_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median clipped sales by item and store, scored on the last three half months."""
     t = tables(spark, data_dir)

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.calendar import index_date
 from panelcast.plans.common import tables, write_table_output
 from panelcast.session import work_path
 from panelcast.sources import ingest as I
@@ -63,3 +64,16 @@ SELECT date_trunc('month', date)::DATE AS month, sum(c)::BIGINT AS n_rows, sum(c
   sum(CASE WHEN loaded_at >= (date + 2)::TIMESTAMP THEN c ELSE 0 END)::BIGINT AS n_late
 FROM g GROUP BY 1
 """
+
+
+def export_processed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed facts, which tell days by index only, in the raw layout with
+    calendar dates; also written as CSV."""
+    processed = ingest_daily_units(spark, data_dir).drop("date", "month", "loaded_at")
+    raw = processed.select("id", index_date("day_index").alias("date"), "store_nbr", "item_nbr", "unit_sales", "onpromotion")
+    return write_table_output(raw, "exported-facts")
+
+
+EXPORT_PROCESSED_FACTS_SQL = f"""
+WITH i AS ({INGEST_DAILY_UNITS_SQL}) SELECT id, date, store_nbr, item_nbr, unit_sales, onpromotion FROM i
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import calendar as cal
 from panelcast.functions.sales import log_sales
+from panelcast.functions.types import narrow_types as narrow
 from panelcast.operators import features as FE
 from panelcast.operators import windows as W
 from panelcast.operators.encoders import add_label_codes, numeric_vector, one_hot
@@ -27,6 +28,7 @@ from panelcast.operators.panel import (
     row_weights as weights_of_rows,
 )
 from panelcast.plans.common import LOG_Y, dense_panel_sql, tables, write_table_output
+from panelcast.session import materialize
 from panelcast.sources import scans
 
 PANEL_START, PANEL_END = "2017-04-04", "2017-08-15"
@@ -462,9 +464,37 @@ def one_hot_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def long(df: DataFrame, table: str, key: str) -> DataFrame:
         cols = [c for c in df.columns if c not in (key, "perishable")]
-        pairs = F.array(*[F.struct(F.lit(c).alias("indicator"), F.col(c).alias("value")) for c in cols])
+        pairs = F.array(*[F.struct(F.lit(c).alias("indicator"), F.col("`" + c.replace("`", "``") + "`").alias("value")) for c in cols])
         return df.select(F.lit(table).alias("table_name"), F.col(key).cast("long").alias("key"), F.explode(pairs).alias("p")).select(
             "table_name", "key", "p.indicator", "p.value"
         )
 
     return long(stores_out, "stores", "store_nbr").unionByName(long(products_out, "products", "item_nbr"))
+
+
+def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact table with its attributes and label codes in narrow types.
+
+    A value that does not fit stops the job, and Spark's writer then leaves no
+    part of the table behind.
+    """
+    t = tables(spark, data_dir)
+    codes = encoded_stores(t.stores).select("store_nbr", "city_code", "state_code", "type_code")
+    families = encoded_products(t.products).select("item_nbr", "family_code")
+    rows = extend_rows(t.daily_units, t.products, t.stores).join(codes, "store_nbr").join(families, "item_nbr")
+    rows = rows.withColumns({"day_index": cal.day_index("date"), "perishable": F.col("perishable") != 0})
+    return materialize(narrow(rows).select(*NARROW_COLUMNS), "narrow-facts")
+
+
+NARROW_COLUMNS = [
+    "id", "day_index", "store_nbr", "item_nbr", "unit_sales", "onpromotion", "weekday", "weekend", "salary",
+    "family_code", "class", "perishable", "city_code", "state_code", "type_code", "cluster",
+]
+
+NARROW_TYPES_SQL = f"""
+WITH e AS ({EXTEND_WITH_ATTRIBUTES_SQL}), s AS ({ENCODE_STORE_LABELS_SQL}), p AS ({ENCODE_PRODUCT_LABELS_SQL})
+SELECT e.id, datediff('day', DATE '2013-01-01', e.date) AS day_index, e.store_nbr, e.item_nbr, e.unit_sales, e.onpromotion,
+       e.weekday, e.weekend, e.salary, p.family_code, e.class, e.perishable <> 0 AS perishable,
+       s.city_code, s.state_code, s.type_code, e.cluster
+FROM e JOIN s USING (store_nbr) JOIN p USING (item_nbr)
+"""

@@ -84,7 +84,7 @@ def read_clean(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -130,7 +130,7 @@ def merge_by_id(incoming_raw: DataFrame, table_path: str, quarantine_path: str,
     valid = valid.dropDuplicates(["id"])
     qwriter = invalid.withColumn("batch", F.lit(batch_label or "adhoc")).write.partitionBy("batch")
     qwriter.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(quarantine_path)
-    if not _table_exists(spark, table_path):
+    if not table_exists(spark, table_path):
         write_months(valid, table_path, mode="append")
         return
     stored = read_clean(spark, table_path)

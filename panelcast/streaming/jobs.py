@@ -12,10 +12,9 @@ Exactly-once results come from two pieces:
 * every sink is idempotent per batch: the ingest merges by id, and the rollups
   write one partition per batch id, overwritten if the batch runs again.
 
-Repeated rows are removed across batches by ``dropDuplicatesWithinWatermark``
-on ``id`` with a watermark on ``loaded_at``: exact copies arrive together, so
-the deduplication state only spans the watermark delay instead of every id ever
-seen.  The rollups are kept as per-batch partial aggregates and merged when
+Repeated rows are removed across batches by holding each batch against the ids
+of earlier ones (:func:`first_seen`).  There is no watermark: a row counts however
+late it arrives.  The rollups are kept as per-batch partial aggregates and merged when
 read, so no stateful aggregation has to follow the deduplication.
 """
 
@@ -27,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.functions.calendar import month_start
 from panelcast.operators.rollups import zero_fill_families
+from panelcast.session import materialize
 from panelcast.sources import ingest as I
 from panelcast.sources.tables import DAILY_UNITS
 
@@ -62,18 +63,25 @@ def start_ingest(
     return _start(stream.writeStream.foreachBatch(merge), checkpoint_path, available_now)
 
 
-def deduplicated(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Rows with exact repeats dropped across batches (state bounded by ``delay``).
+def first_seen(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """Rows of a micro-batch whose id no earlier batch had, however late they arrive.
 
-    Watermarks need a zoned timestamp, so the local ``loaded_at`` is read as a
-    session-time timestamp for that purpose only.
+    Ids are kept by month of the sales date and by batch.  Copies share their
+    date, so a batch is held only against ids of its own months, and a batch that
+    runs again overwrites what it wrote and never sees its own ids.
     """
-    return (
-        stream.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["id"])
-        .drop("_arrival")
-    )
+    spark = batch.sparkSession
+    rows = materialize(batch.dropDuplicates(["id"]).withColumn("month", month_start("date")), "stream-batch")
+    fresh = rows
+    if I.table_exists(spark, seen_path):
+        months = [r[0] for r in rows.select("month").distinct().collect()]  # bounded by the calendar
+        seen = spark.read.schema("id long, month date, batch int").parquet(seen_path)
+        earlier = seen.filter(F.col("month").isin(months) & (F.col("batch") < batch_id)).select("id")
+        fresh = rows.join(earlier, "id", "left_anti")
+    fresh = materialize(fresh, "stream-fresh")
+    ids = fresh.select("id", "month", F.lit(int(batch_id)).alias("batch"))
+    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(seen_path)
+    return fresh.drop("month")
 
 
 def start_partial_aggregates(
@@ -85,11 +93,12 @@ def start_partial_aggregates(
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Aggregate each micro-batch by ``keys`` and write it as partition
+    """Aggregate the new rows of each micro-batch by ``keys`` and write them as partition
     ``batch=<id>``; a re-run batch overwrites its own partition."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        df = prepare(batch) if prepare else batch
+        fresh = first_seen(batch, batch_id, f"{output_path.rstrip('/')}-ids")
+        df = prepare(fresh) if prepare else fresh
         part = df.groupBy(*keys).agg(*aggregates).withColumn("batch", F.lit(int(batch_id)))
         (
             part.write.mode("overwrite")
@@ -107,7 +116,7 @@ def start_partial_aggregates(
 def start_family_rollup(
     stream: DataFrame, products: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Per-batch raw sales by (date, family) of deduplicated rows; rows without a
+    """Per-batch raw sales by (date, family) of rows counted once; rows without a
     product keep a null family so their date still counts as a sales day."""
     fam = products.select("item_nbr", "family")
 
@@ -115,7 +124,7 @@ def start_family_rollup(
         return batch.join(fam, "item_nbr", "left")
 
     return start_partial_aggregates(
-        deduplicated(stream),
+        stream,
         ["date", "family"],
         [F.sum("unit_sales").alias("unit_sales")],
         output_path,
@@ -138,7 +147,7 @@ def read_family_rollup(spark: SparkSession, output_path: str, products: DataFram
 def start_distinct_pairs(stream: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Per-batch first and last date and row count of each (item, store) pair."""
     return start_partial_aggregates(
-        deduplicated(stream),
+        stream,
         ["item_nbr", "store_nbr"],
         [F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_rows")],
         output_path,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck, sf_dir
+from panel_checks import assert_same_rows, data_root, duck, sf_dir
 from panelcast.plans import analysis_jobs, baselines, custom_jobs, ensemble_jobs, ingest_jobs, panel_jobs
 
 MODULES = [baselines, panel_jobs, analysis_jobs, ensemble_jobs, ingest_jobs, custom_jobs]

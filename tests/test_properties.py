@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from panel_checks import sf_dir
 from panelcast.operators.encoders import dense_codes
 from panelcast.operators.panel import densify, densify_window, distinct_facts
 from panelcast.operators.positions import with_positions

@@ -149,5 +149,5 @@ def test_narrow_types_casts_known_columns_only(spark):
 
     df = spark.createDataFrame([(1, 2, 3.5, 1, "x")], "store_nbr bigint, item_nbr bigint, unit_sales double, perishable int, other string")
     out = narrow_types(df)
-    assert dict(out.dtypes) == {"store_nbr": "smallint", "item_nbr": "int", "unit_sales": "float", "perishable": "boolean", "other": "string"}
+    assert dict(out.dtypes) == {"store_nbr": "smallint", "item_nbr": "int", "unit_sales": "double", "perishable": "boolean", "other": "string"}
     assert out.first().perishable is True
