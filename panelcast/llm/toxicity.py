@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import rows_of, texts
 from panelcast.llm.decontaminate import words_of
 from panelcast.llm.suffixes import RollingHash
+from panelcast.llm.tokens import word_tokens
 
 GRAMS = (3, 4, 5, 6)
 BUCKET_BITS = 17
@@ -199,6 +200,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, key: str = "doc_id",
     carried = [key, *(c for c in carry if c != key)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokens.cache_clear()  # a worker that tokenized before still holds its words
         for batch in rows_of(batches, 256):
             scores = model.score(list(texts(batch.column("_scored"))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), pa.array(scores, pa.float64())], [*carried, "score"])
