@@ -2,13 +2,15 @@
 
 Tokenizers that split text before a space give the same ids for a word wherever
 it stands.  Most words of a corpus repeat, so each worker keeps the ids of the
-words it has met and runs the tokenizer on new ones only.
+words it has met and runs the tokenizer on new ones only.  New words of letters
+alone go straight to the merge model, which spares the splitting rules.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import rows_of
 
-WORDS_KEPT = 300_000  # the memory starts afresh beyond this many words
+WORDS_KEPT = 150_000  # beyond this many words, those not met again are forgotten
 _UNEVEN = re.compile(r"\s\s|^\s|\s$")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -27,39 +29,69 @@ _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 class WordTokens:
     """Encode texts with a tokenizer file; ids come as little-endian unsigned 32-bit bytes.
 
-    The tokenizer must split before a space and between letters and ``.`` or
-    ``,``, as byte-level and word-end BPE vocabularies do.  Special tokens are
-    neither added nor recognised.
+    The tokenizer must split before a space, around a single line break and
+    between letters and ``.`` or ``,``, and spell pieces in byte-level characters,
+    as byte-level and word-end BPE vocabularies do.  Special tokens are neither
+    added nor recognised.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.spell = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.marks = {mark: self._encode([mark])[0] for mark in ".,"}
+        self.line_break = self._encode(["a\na"])[0][len(self._encode(["a"])[0]) : -len(self._encode(["a"])[0])]
+        # Some vocabularies keep the space before a word as part of its first piece.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _letters(self, words: list[str]) -> None:
+        """Learn words of letters alone."""
+        text = "\n".join([w[1:] if w[0] == "\n" else w for w in words])
+        if self.tokenizer.normalizer:
+            text = "\n".join(self.tokenizer.normalizer.normalize_str(text).split())
+        pieces = self.spell(text)[0][0].split(self.spell("\n")[0][0])
+        tokenize, odd = self.model.tokenize, []
+        for word, plain, piece in zip(words, text.split("\n"), pieces, strict=True):
+            if not plain.isalpha():  # lower case can add a combining mark
+                odd.append(word)
+            elif word[0] == "\n":
+                self.words[word] = self.line_break + array("I", [t.id for t in tokenize(piece)]).tobytes()
+            else:
+                self.words[word] = array("I", [t.id for t in tokenize(self.space + piece)]).tobytes()
+        self._others(odd)
+
+    def _others(self, words: list[str]) -> None:
+        self.words.update(zip(words, self._encode([w if w[0] == "\n" else f" {w}" for w in words])))
+
     def _learn(self, words: Iterable[str]) -> None:
-        marked = [w for w in words if w[-1:] in self.marks and w[:-1].isalpha()]
+        marked = [w for w in words if w[-1] in self.marks and w[:-1].lstrip("\n").lower().isalpha()]
         plain = {*words}.difference(marked).union(w[:-1] for w in marked).difference(self.words)
-        order = list(plain)
-        self.words.update(zip(order, self._encode([f" {w}" for w in order])))
+        letters = [w for w in plain if w.lstrip("\n").isalpha()]
+        if letters:
+            self._letters(letters)
+        self._others(list(plain.difference(letters)))
         self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [_BETWEEN_WORDS.split(t) if _UNEVEN.search(t) else t.split(" ") for t in texts]
+        # A word after a single line break keeps the break as its first character.
+        split = [_BETWEEN_WORDS.split(t) if _UNEVEN.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
         first = self._encode([words[0] for words in split])
         for words in split:
             del words[0]
-        needed = set().union(*split)
         if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        if new := needed.difference(self.words):
+            self.older, self.words = self.words, {}
+        new = set().union(*split).difference(self.words)
+        self.words.update((w, self.older[w]) for w in new.intersection(self.older))
+        if new := new.difference(self.words):
             self._learn(new)
         return [head + b"".join(map(self.words.__getitem__, words)) for head, words in zip(first, split)]
 
