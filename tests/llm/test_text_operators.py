@@ -163,6 +163,7 @@ def test_contamination_matches_brute_force(spark, docs, rows, block_chars):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_memory_gives_the_ids_of_whole_texts(rows, name, monkeypatch):
     whole, texts = Tokenizer.from_file(tokenizer(name)), [t or "" for _, t in rows]
+    texts += ["one\ntwo.\nThree, \u0130. a\u0130 it's", "a \u0130.\n\u0130,\n\nb", "\nx\u0301y \u03a3\u03c2\u03a3.\nz "]
     monkeypatch.setattr(tokens, "WORDS_KEPT", 50)
     encode = tokens.WordTokens(tokenizer(name))
     for part in (texts[:9], texts[9:], texts):
