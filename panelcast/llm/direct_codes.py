@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     Null texts give ``end_id`` alone; null keys come first.  Other columns are ignored.
     """
     ordered = docs.select(F.col(key).cast("long").alias(key), text).repartitionByRange(key).sortWithinPartitions(key)
-    files = tokenize(ordered, tokenizer, end_id, key, text).mapInArrow(_files(key, file_ids), "content binary")
+    files = tokenize(ordered, tokenizer, end_id, key, text, _files(key, file_ids), "content binary")
     files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 

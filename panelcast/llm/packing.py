@@ -71,9 +71,9 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
     and ``ids`` (little-endian unsigned 32-bit).  A text that crosses a cut has
     a piece in each sequence.  All sequences are full except the last.
     """
-    ids = tokenize(docs, tokenizer, end_id, key, text)
-    kind = ids.schema[key].dataType.simpleString()
-    placed = materialize(ids.mapInArrow(_placed(key), f"part long, place long, n long, `{key}` {kind}, ids binary"), "token-ids")
+    kind = docs.schema[key].dataType.simpleString()
+    columns = f"part long, place long, n long, `{key}` {kind}, ids binary"
+    placed = materialize(tokenize(docs, tokenizer, end_id, key, text, _placed(key), columns), "token-ids")
     totals = placed.groupBy("part").agg(F.sum("n").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))

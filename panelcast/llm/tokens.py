@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -101,10 +101,14 @@ def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def tokenize(docs: DataFrame, path: str, end_id: int | None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def tokenize(
+    docs: DataFrame, path: str, end_id: int | None, key: str = "doc_id", text: str = "text", then: Callable | None = None, columns: str | None = None
+) -> DataFrame:
     """``key`` and ``ids`` (binary) of every row in the order of its partition.
 
-    ``end_id`` closes each text when given.  A null text is empty.
+    ``end_id`` closes each text when given.  A null text is empty.  ``then`` takes
+    the batches of ``key`` and ``ids`` in the same Python worker and returns
+    batches of ``columns`` instead.
     """
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
@@ -115,4 +119,6 @@ def tokenize(docs: DataFrame, path: str, end_id: int | None, key: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [key, "ids"])
 
     docs = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
+    if then:
+        return docs.mapInArrow(lambda batches: then(run(batches)), columns)
     return docs.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids binary")
