@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +42,18 @@ def rows_of(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordB
             yield batch.slice(start, most)
 
 
+def bytes_of(batches: Iterable[pa.RecordBatch], column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Batches with at most ``most`` bytes of text in a column, or a single row."""
+    for batch in batches:
+        ends = np.cumsum(pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def row_key(*columns: str | Column) -> Column:
     """A 64-bit key of a row's id and text.  Rows equal in both share it."""
     return F.xxhash64(*columns)

@@ -19,13 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import rows_of
+from panelcast.llm.batches import bytes_of
 
-WORDS_KEPT = 150_000  # beyond this many words, those not met again are forgotten
+BYTES_AT_ONCE = 2 << 20  # words that repeat within a slice of texts are looked up once
+WORDS_KEPT = 250_000  # beyond this many words, those not met again are forgotten
 _UNEVEN = re.compile(r"\s\s|^\s|\s$")
+_RARE_SPACE = re.compile(r"[^\S \n]")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _uneven(text: str) -> bool:
+    """Whether white space opens or closes a text or stands next to other white space."""
+    if _RARE_SPACE.search(text):
+        return bool(_UNEVEN.search(text))
+    return text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in ("  ", "\n\n", " \n", "\n "))
+
+
 class WordTokens:
     """Encode texts with a tokenizer file; ids come as little-endian unsigned 32-bit bytes.
 
@@ -83,7 +92,7 @@ class WordTokens:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         # A word after a single line break keeps the break as its first character.
-        split = [_BETWEEN_WORDS.split(t) if _UNEVEN.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
+        split = [_BETWEEN_WORDS.split(t) if _uneven(t) else t.replace("\n", " \n").split(" ") for t in texts]
         first = self._encode([words[0] for words in split])
         for words in split:
             del words[0]
@@ -114,7 +123,7 @@ def tokenize(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokens(path)
-        for batch in rows_of(batches, 256):
+        for batch in bytes_of(batches, 1, BYTES_AT_ONCE):
             ids = [i + end for i in encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [key, "ids"])
 

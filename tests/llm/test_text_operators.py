@@ -14,11 +14,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from panelcast.llm import compression, decontaminate, direct_codes, html, licenses, packing, repeats, simhash, token_counts, tokens, toxicity
+from panelcast.llm import batches, compression, decontaminate, direct_codes, html, licenses, packing, repeats, simhash, token_counts, tokens, toxicity
 from panelcast.llm.queries import tokenizer
 from panelcast.llm.suffixes import repeated_starts, suffix_ranks
 
@@ -170,6 +171,17 @@ def test_word_memory_gives_the_ids_of_whole_texts(rows, name, monkeypatch):
         assert [np.frombuffer(i, "<u4").tolist() for i in encode(part)] == [whole.encode(t, add_special_tokens=False).ids for t in part]
 
 
+def test_slices_by_bytes_keep_every_row():
+    batch = pa.RecordBatch.from_pydict({"k": range(6), "text": ["ab", None, "x" * 50, "", "éé", "abc"]})
+    slices = [s.column(0).to_pylist() for s in batches.bytes_of([batch, batch.slice(0, 0)], 1, 5)]
+    assert slices == [[0, 1], [2], [3, 4], [5]]
+
+
+@pytest.mark.parametrize("text", ["a b\nc", " a", "a\n", "a  b", "a \nb", "a\n b", "a\n\nb", "a\tb", "a\t b", "a\u00a0\nb", "\u2003a", "", "a"])
+def test_uneven_white_space(text):
+    assert tokens._uneven(text) == bool(re.search(r"\s\s|^\s|\s$", text))
+
+
 def test_packing_covers_every_id_once(docs, rows):
     pieces, whole = defaultdict(list), Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     got = packing.pack_sequences(docs, tokenizer("byte_bpe_50k.json"), end_id=1, length=64).collect()
