@@ -15,7 +15,7 @@ from panelcast.llm.decontaminate import contamination
 from panelcast.llm.packing import pack_sequences
 from panelcast.llm.queries import TOXIC_FROM, held_out, table, tokenizer
 from panelcast.llm.repeats import remove_repeats
-from panelcast.llm.simhash import near_duplicate_groups
+from panelcast.llm.simhash import first_of_near_duplicates
 from panelcast.llm.toxicity import fit_toxicity, toxicity_scores
 from panelcast.session import materialize
 
@@ -29,10 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi")
+    """Keep one row of each near-duplicate group, that with the smallest id."""
+    return first_of_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

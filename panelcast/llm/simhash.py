@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import texts
+from panelcast.llm.batches import row_key, texts
 from panelcast.llm.components import connected_components
 from panelcast.session import materialize
 
@@ -93,6 +93,15 @@ def near_fingerprints(marks: DataFrame, max_distance: int = 2) -> DataFrame:
     return links.filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)).distinct()
 
 
+def _roots(marks: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint`` and ``root``, one fingerprint that stands for all it is linked to.
+
+    ``marks`` has each fingerprint once.
+    """
+    roots = connected_components(near_fingerprints(marks, max_distance)).withColumnRenamed("node", "fingerprint")
+    return marks.select("fingerprint").join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fingerprint`` and ``component_id`` of every row.
 
@@ -103,8 +112,32 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     marked = materialize(fingerprints(docs, shingle_words, key, text), "fingerprints")
     kinds = marked.groupBy("fingerprint").agg(F.min(key).alias("least"))
-    roots = connected_components(near_fingerprints(marked, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = kinds.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = kinds.join(_roots(kinds, max_distance), "fingerprint")
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(names, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def first_of_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Exactly one row of every near-duplicate group, with all its columns.
+
+    The row with the smallest key stays; a null key comes last, and a hash of
+    the row decides between equal keys.  Of rows equal in all columns one stays.
+    """
+    # Hashes skip nulls, so that the places of nulls are hashed as well.
+    hashed = docs.withColumn("_row", row_key(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+    named = hashed.select(F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row").alias("row")).alias("name"), text)
+    marked = materialize(fingerprints(named, shingle_words, "name", text), "fingerprints")
+    rows = marked.groupBy("fingerprint", "name").agg(F.count(F.lit(1)).alias("n"))
+    kinds = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct("name", "n")).alias("least")), "least-rows")
+    first = kinds.join(_roots(kinds, max_distance), "fingerprint").groupBy("root").agg(F.min("least").alias("least"))
+    first = materialize(first.select(F.col("least.name.key").alias("_key"), F.col("least.name.row").alias("_row"), F.col("least.n").alias("_n")), "first-rows")
+
+    def chosen(among: DataFrame) -> DataFrame:
+        return hashed.join(among.withColumnRenamed("_row", "_first"), (F.col("_row") == F.col("_first")) & F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+
+    # Only rows that occur more than once are shuffled with their texts.
+    single, repeated = chosen(first.filter("_n = 1")), first.filter("_n > 1")
+    if not repeated.isEmpty():
+        single = single.unionAll(chosen(repeated).dropDuplicates([key, "_row"]))
+    return single.drop("_row")
