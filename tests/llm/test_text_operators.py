@@ -274,6 +274,11 @@ def test_text_repeated_on_a_host_is_boilerplate(spark):
         assert " ".join(text.split()) in got[i] and (banner if i % 2 else own[0])[20:-20] not in got[i]
 
 
+@pytest.mark.parametrize("opening", ['<main class="content has-sidebar">', '<div class="site with-header"><main>', '<article class="post comments-open">', '<div class="widget"><article class="share">'])
+def test_class_names_do_not_hide_articles(opening):
+    assert html.page_blocks(f'{opening}<p>one<div class="post-share-buttons">tweet</div><div class="cookie-banner">ok</div>') == (["one"], [])
+
+
 def test_licenses(spark):
     mit = next(t for n, t in licenses.TEXTS if n == "MIT" and t.startswith("MIT"))
     wrapped = re.sub(r"(.{50}\S*) ", r"\1\n", mit.replace("MIT License\n", "MIT Licence\n\nCopyright (c) 2020 A. Person\n", 1)).upper()
