@@ -72,7 +72,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
     return edge[::2], edge[1::2]
 
@@ -83,7 +83,7 @@ def _order_shards(length: int):
         begin, out = at >> _SIZE_BITS, ([], [], [])
         for i, flags in enumerate(repeated_starts(pieces, at & ((1 << _SIZE_BITS) - 1), length)):
             if flags.any():
-                lo, hi = _runs(flags)
+                lo, hi = runs(flags)
                 out[0].extend([row[i]] * len(lo))
                 out[1].extend((lo + begin[i]).tolist())
                 out[2].extend((hi + begin[i] + length - 1).tolist())
@@ -122,7 +122,7 @@ def _digests(length: int):
     return run
 
 
-def _inside(text: bytes, start: int, stop: int, whole: str) -> tuple[int, int]:
+def inside(text: bytes, start: int, stop: int, whole: str) -> tuple[int, int]:
     """The span without characters, or words, that it would split."""
     if whole == "characters":
         splits = lambda i: i < len(text) and text[i] & 0xC0 == 0x80
@@ -146,7 +146,7 @@ def _cut(batches: Iterable[pa.RecordBatch], names: list[str], whole: str | None)
                 else:
                     merged.append([start, stop])
             if whole:
-                merged = [[i, j] for i, j in (_inside(text, *span, whole) for span in merged) if j > i]
+                merged = [[i, j] for i, j in (inside(text, *span, whole) for span in merged) if j > i]
             edges = [0, *(x for span in merged for x in span), len(text)]
             kept.append(b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2])) if merged else text)
             removed.append(len(text) - len(kept[-1]))
@@ -174,7 +174,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     carried = [key, *(c for c in carry if c != key)]
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
     within = F.lit(0).cast("long") if scope is None else F.xxhash64(scope)
-    docs = docs.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(carried)), F.coalesce(F.col(text), F.lit("")).alias("text"), within.alias("scope"))
+    docs = docs.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(carried)), F.coalesce(F.col(text), F.lit("").cast(docs.schema[text].dataType)).alias("text"), within.alias("scope"))
     docs = docs.withColumn("row", row_key("_0", "text", "scope"))
     found = docs.select("row", "scope", "text").mapInArrow(_stretches(length), "anchor long, whole long, row long, at long")
     repeated = (

@@ -279,6 +279,16 @@ def test_class_names_do_not_hide_articles(opening):
     assert html.page_blocks(f'{opening}<p>one<div class="post-share-buttons">tweet</div><div class="cookie-banner">ok</div>') == (["one"], [])
 
 
+def test_copies_and_repeats_within_a_page_are_no_boilerplate(spark):
+    rng = random.Random(8)
+    a, b, c, banner = (words(rng, 30) for _ in range(4))
+    bodies = [f"<p>{a}", f"<p>{a}", f"<p>{b}<p>{c}<p>{b}", f"<p>{banner}<p>x{c[::-1]}<p>{banner}", f"<p>{banner}<p>y{a[::-1]}"]
+    pages = [(i, f"http://a.example.com/{i}", f"<div>{t}</div>") for i, t in enumerate(bodies)]
+    got = {r.page_id: r.text for r in html.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0] == got[1] == a and got[2] == f"{b}\n{c}\n{b}"
+    assert c[::-1] in got[3] and a[::-1] in got[4] and banner[20:-20] not in got[3] + got[4]
+
+
 def test_licenses(spark):
     mit = next(t for n, t in licenses.TEXTS if n == "MIT" and t.startswith("MIT"))
     wrapped = re.sub(r"(.{50}\S*) ", r"\1\n", mit.replace("MIT License\n", "MIT Licence\n\nCopyright (c) 2020 A. Person\n", 1)).upper()
