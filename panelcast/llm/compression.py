@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import texts
 
-#: Lowest and highest ratio for texts below a length in bytes.
-BANDS = [(256, 0.0, 3.0), (1024, 1.1, 3.5), (4096, 1.2, 4.5), (16384, 1.3, 5.5), (float("inf"), 1.3, 7.0)]
+#: Lowest and highest ratio for texts below a length in bytes.  Prose in a dozen
+#: languages lies inside.  From 1 KB up base64, at most 1.35, lies below.
+BANDS = [
+    (256, 0.0, 3.0), (512, 1.1, 3.0), (1024, 1.2, 3.0), (2048, 1.4, 3.1), (4096, 1.5, 3.4), (16384, 1.6, 3.7), (65536, 2.1, 4.2), (float("inf"), 2.1, 5.0),
+]
 CHUNK = 4096
 SYMBOLS = b"#*$%&|<>"
 LEVEL = 3

@@ -6,12 +6,14 @@ empty and very long texts, and rows that occur twice.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -254,6 +256,15 @@ def test_compression_bands_reject_noise_and_repetition(spark):
     assert {r.doc_id: r.kept for r in got} == {1: False, 2: True, 3: False}
 
 
+def test_compression_bands_reject_what_the_base_rules_let_through(spark):
+    """Random base64 in lines, and a made-up phrase again and again with a new number each time."""
+    rng = random.Random(2)
+    coded = [base64.encodebytes(rng.randbytes(n)).decode() for n in (3000, 9000, 60_000)]
+    phrases = [" ".join(f"order shipped {rng.randrange(10**8)}" for _ in range(n)) for n in (250, 600)]
+    got = compression.compression_rules(spark.createDataFrame(list(enumerate(coded + phrases)), "doc_id long, text string")).collect()
+    assert len(got) == 5 and not any(r.base_failed or r.kept for r in got)
+
+
 def test_html_blocks():
     page = """<html><head><title>t</title></head><body class="header-page"><nav><ul><li>Menu</ul></nav><div class="ad x">buy</div>
     <article><h1>A &amp; B</h1><p>one\n  two<br>three<p><b>four</b>&nbsp;five <script>var t="</p>";</script><aside>side<aside>in</aside>er</aside>
