@@ -309,6 +309,29 @@ def test_licenses(spark):
     assert got == {1: ("MIT", ["MIT"]), 2: ("MIT", ["MIT"]), 3: (None, ["MIT"]), 4: ("CC-BY-NC-4.0",) * 1 + (["CC-BY-NC-4.0"],), 5: (None, []), 6: (None, []), 7: (None, []), 8: (None, ["Apache-2.0", "GPL-3.0"])}
 
 
+def test_licenses_are_known_by_text_and_by_header(spark):
+    texts = [(f.stem, f.read_text()) for f in sorted((Path(licenses.__file__).parent / "license_texts").iterdir())]
+    bsd = """Copyright (c) 2016, A. Person\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without modification,\nare permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this\nlist of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,\nthis list of conditions and the following disclaimer in the documentation\nand/or other materials provided with the distribution.
+%s
+""" + licenses._BSD_WARRANTY.format("THE COPYRIGHT HOLDERS", "THE COPYRIGHT HOLDER")
+    third = "\n3. Neither the name of the copyright holder nor the names of its contributors\nmay be used to endorse or promote products derived from this software without\nspecific prior written permission.\n"
+    texts += [("BSD-3-Clause", bsd % third), ("BSD-2-Clause", bsd % "")]
+    headers = [
+        ("Apache-2.0", '# Copyright 2020 A. Person\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.\nimport os'),
+        ("AGPL-3.0", "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU Affero General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *\n */ int a;"),
+        ("MPL-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\n\nint a;"),
+        ("CC-BY-SA-4.0", "on nd\nThis work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("BSD-3-Clause", f"on nd\n\n{bsd % third}\n\nti"),
+    ]
+    docs = [(i, t) for i, (_, t) in enumerate(texts + headers)]
+    got = {r.doc_id: (r.text_license, r.licenses) for r in licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: (name if i < len(texts) else None, [name]) for i, (name, _) in enumerate(texts + headers)}
+
+
 def test_toxicity_learns_word_parts(spark):
     """The insult is an invented stem with random endings, nearly all of them new in the held-out texts."""
     rng = random.Random(3)
