@@ -141,8 +141,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, key: st
     count once; hits of an item without an id count, but name none.  Columns
     not carried are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").filter("text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").filter("text is not null").distinct()
     blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
+    if blocks > 1:
+        items = materialize(items, "benchmark-items")
     carried = [key, *(c for c in carry if c != key)]
     source = docs.select(*carried, F.col(text).alias("_scanned"))
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)

@@ -163,6 +163,15 @@ def test_contamination_matches_brute_force(spark, docs, rows, block_chars):
         assert sum(len(split((text or "").encode()[s.start : s.stop].decode())) for s in row.spans) == len(hit)
 
 
+def test_repeated_benchmark_items_are_sent_once(spark, docs, monkeypatch):
+    sent, scan, rng = [], decontaminate._scan, random.Random(4)
+    monkeypatch.setattr(decontaminate, "_scan", lambda items, *rest: sent.append(items) or scan(items, *rest))
+    items = [(i, words(rng, 15)) for i in range(12)]
+    benchmark = spark.createDataFrame(items + items[:1] * 40, "item_id long, text string")
+    assert decontaminate.contamination(docs, benchmark, block_chars=sum(len(t) for _, t in items) // 2).count() == docs.count()
+    assert len(sent) in (2, 3) and sorted(int(n) for block in sent for n, _ in block) == list(range(12))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_memory_gives_the_ids_of_whole_texts(rows, name, monkeypatch):
     whole, texts = Tokenizer.from_file(tokenizer(name)), [t or "" for _, t in rows]
