@@ -27,7 +27,6 @@ BUCKET_BITS = 17
 DIMENSIONS = 8
 PASSAGE_WORDS = 32
 MOST_LABELLED = 2500  # labelled texts of each class the model is fitted on
-MOST_PASSAGES = 32  # passages of one labelled text used for fitting
 WORDS_KEPT = 100_000
 
 
@@ -124,10 +123,7 @@ def fit(texts_labelled: Sequence[tuple[bytes, int]], epochs: int = 5, least_step
     passages, label, owner = [], [], []
     for i, (text, toxic) in enumerate(labelled):
         words = words_of(text)
-        starts = np.arange(0, len(words), PASSAGE_WORDS)
-        if len(starts) > MOST_PASSAGES:
-            starts = rng.choice(starts, MOST_PASSAGES, replace=False)
-        for s in starts.tolist():
+        for s in range(0, len(words), PASSAGE_WORDS):
             passages.append(np.fromiter({index.setdefault(w, len(index)) for w in words[s : s + PASSAGE_WORDS]}, np.int32))
             label.append(toxic)
             owner.append(i)

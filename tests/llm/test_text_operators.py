@@ -358,6 +358,21 @@ def test_toxicity_learns_word_parts(spark):
     assert np.mean([got[i] >= 0.3 for i in range(750, 900)]) > 0.9 and np.mean([got[i] >= 0.3 for i in range(450, 750)]) < 0.05
 
 
+def test_toxicity_learns_from_every_passage_of_long_texts():
+    """Each toxic text has one invented insult of its own among 6,400 plain words."""
+    rng = random.Random(4)
+    plain = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 9))) for _ in range(400)]
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(50)]
+    labelled = [(" ".join(rng.choices(plain, k=3200)).encode(), 0) for _ in insults]
+    for insult in insults:
+        text = rng.choices(plain, k=6400)
+        text[rng.randrange(6400)] = insult
+        labelled.append((" ".join(text).encode(), 1))
+    model = toxicity.fit(labelled)
+    unseen = model.worst(["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)).encode() for _ in range(1000)])
+    assert np.mean(model.worst([w.encode() for i, w in enumerate(insults) if i % 5]) > np.percentile(unseen, 90)) > 0.8
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none, path = docs.limit(0), tokenizer("byte_bpe_50k.json")
     items = spark.createDataFrame([], "item_id long, text string")
