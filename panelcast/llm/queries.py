@@ -12,18 +12,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.attention import fit_quality, quality_scores
 from panelcast.llm.compression import compression_rules
 from panelcast.llm.decontaminate import contamination
 from panelcast.llm.direct_codes import read_token_files, write_token_files
 from panelcast.llm.html import main_text
 from panelcast.llm.licenses import find_licenses
 from panelcast.llm.packing import pack_sequences
+from panelcast.llm.periodic import periodic_runs
+from panelcast.llm.phrases import collocations
 from panelcast.llm.repeats import remove_repeats
 from panelcast.llm.simhash import near_duplicate_groups
 from panelcast.llm.toxicity import fit_toxicity, toxicity_scores
 from panelcast.session import ship_package, work_path
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 TEXTS_AT_ONCE = 1000  # texts that Spark hands to a Python worker at a time
 
 
@@ -39,9 +43,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def held_out(key: str = "doc_id") -> Column:
-    """A quarter of the documents, chosen by a checksum, never used for fitting."""
-    return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
+def held_out(key: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
+    """One in ``parts`` documents, chosen by a checksum, never used for fitting."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == part, F.lit(False))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +104,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), size=13)
     digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: their number, the longest, and digests of all runs and of the text without them."""
+    found = periodic_runs(docs)
+    by_length = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"].alias("length")))
+    longest = F.array_min(by_length)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    named = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.array_join(lines, "").alias("lines"), "collapsed")
+    length, period = F.col("longest.length"), F.col("longest.period")
+    return named.select(
+        "doc_id",
+        "n_runs",
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document from a model fitted on those not held out."""
+    docs, kept_back = table(spark, data_dir, "documents"), held_out(parts=5, part=0)
+    model = fit_quality(docs.filter(~kept_back), table(spark, data_dir, "labels"))
+    scored = quality_scores(docs, model)
+    return scored.select("doc_id", kept_back.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
