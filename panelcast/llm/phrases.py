@@ -11,7 +11,9 @@ before in three steps:
 3. semi-join the frequent groups back, chunk by chunk, before extending further.
 
 Only counts per chunk are shuffled by phrase, never single occurrences, so a
-very common word or phrase adds one row for each chunk.
+very common word or phrase adds one entry for each chunk.  Counts travel in
+compressed *shelves*: all phrases of a chunk whose hash falls in one range.  The
+number of ranges grows with the corpus, so that each fits in a task's memory.
 """
 
 from __future__ import annotations
@@ -28,8 +30,33 @@ from panelcast.llm.batches import texts
 from panelcast.session import materialize
 
 CHUNK_WORDS = 3_000_000  # words a chunk holds before it is closed
+SHELF_PAIRS = 2_000_000  # counts that come together in a task
 ROWS_AT_ONCE = 1 << 16
+# A word's id is where it was first listed: task, chunk of the task, number in the chunk.
+CHUNK_BITS, LOCAL_BITS = 14, 27
 _ONE_MARK = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
+_RELATION = "chunk long, n_places long, ids binary, places binary"
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: those of equal weight lie together and compress well."""
+    import zstandard
+
+    planes = [np.ascontiguousarray(c.view(np.uint8).reshape(len(c), c.itemsize).T).tobytes() for c in columns]
+    return zstandard.compress(b"".join(planes), 1)
+
+
+def _unpacked(data: bytes, *kinds: type) -> list[np.ndarray]:
+    """The columns of ``_packed``, given their types."""
+    import zstandard
+
+    raw, out, at = np.frombuffer(zstandard.decompress(data), np.uint8), [], 0
+    sizes = [np.dtype(k).itemsize for k in kinds]
+    n = len(raw) // sum(sizes)
+    for kind, size in zip(kinds, sizes):
+        out.append(np.ascontiguousarray(raw[at : at + n * size].reshape(size, n).T).view(kind).ravel())
+        at += n * size
+    return out
 
 
 class _Numbers(dict):
@@ -43,32 +70,23 @@ class _Numbers(dict):
         return number
 
 
-def _rows(chunk: int, n: np.ndarray, extra: dict[str, pa.Array], places: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """A chunk's relation, as one row, and its counted phrases, one row each."""
-    names = ["chunk", "local", "n", "places", *extra]
-    if places is not None:
-        nothing = [pa.nulls(1, a.type) for a in extra.values()]
-        yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([-1], pa.int32()), pa.array([0], pa.int64()), pa.array([places.astype(np.int32).tobytes()], pa.binary()), *nothing], names)
-    for lo in range(0, len(n), ROWS_AT_ONCE):
-        part = n[lo : lo + ROWS_AT_ONCE]
-        local = np.arange(lo, lo + len(part), dtype=np.int32)
-        fixed = [pa.array(np.full(len(part), chunk, np.int64)), pa.array(local), pa.array(part.astype(np.int64)), pa.nulls(len(part), pa.binary())]
-        yield pa.RecordBatch.from_arrays([*fixed, *(a.slice(lo, len(part)) for a in extra.values())], names)
-
-
 def _words(docs: DataFrame, lang: str, text: str) -> DataFrame:
     """The relation of single words and the count of every word in each chunk."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["chunk", "local", "n", "lang", "word", "places"]
         task, closed, held, parts, index = TaskContext.get().partitionId(), 0, 0, [], {}
 
         def close() -> Iterator[pa.RecordBatch]:
             places = np.concatenate(parts)
             n = np.bincount(places[places >= 0], minlength=sum(map(len, index.values())))
-            spoken = [(number, name, word) for name, words in index.items() for word, number in words.items() if number >= 0]
-            spoken.sort()
-            extra = {"lang": pa.array([s[1] for s in spoken], pa.string()), "word": pa.array([s[2] for s in spoken], pa.binary()).cast(pa.string())}
-            yield from _rows((task << 32) + closed, n[: len(spoken)], extra, places)
+            spoken = sorted((number, name, word) for name, words in index.items() for word, number in words.items() if number >= 0)
+            chunk, empty = (task << CHUNK_BITS) + closed, pa.nulls(1, pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), empty, empty, pa.array([_packed(places)], pa.binary())], names)
+            for lo in range(0, len(spoken), ROWS_AT_ONCE):
+                part = spoken[lo : lo + ROWS_AT_ONCE]
+                counted = [pa.array(np.full(len(part), chunk)), pa.array([s[0] for s in part], pa.int32()), pa.array(n[lo : lo + len(part)])]
+                yield pa.RecordBatch.from_arrays([*counted, pa.array([s[1] for s in part]), pa.array([s[2] for s in part], pa.binary()).cast(pa.string()), pa.nulls(len(part), pa.binary())], names)
 
         used = 0
 
@@ -94,47 +112,101 @@ def _words(docs: DataFrame, lang: str, text: str) -> DataFrame:
         if held:
             yield from close()
 
-    return docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")), text).mapInArrow(run, "chunk long, local int, n long, places binary, lang string, word string")
+    return docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")), text).mapInArrow(run, "chunk long, local int, n long, lang string, word string, places binary")
 
 
-def _frequent(counted: DataFrame, by: list[str], least: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """Groups that occur ``least`` times or more, numbered, and where each chunk lists them."""
-    everywhere = F.sum("n").over(Window.partitionBy(*by))
-    kept = counted.filter("places is null").select("chunk", "local", *by, everywhere.alias("a")).filter(F.col("a") >= least)
-    kept = materialize(kept, f"{name}-listed")
-    groups = materialize(kept.select(*by, "a").distinct().withColumn("id", F.monotonically_increasing_id()), name)
-    return groups, kept.join(groups.drop("a"), by).select("chunk", "local", "id")
+def _frequent_words(counted: DataFrame, least: int) -> DataFrame:
+    """Where chunks list words that occur ``least`` times or more, with ``id`` and count ``a``.
+
+    One row of each word names it; the others leave ``lang`` and ``word`` null.
+    """
+    everywhere, place = Window.partitionBy("lang", "word"), F.expr(f"shiftleft(chunk, {LOCAL_BITS}) + local")
+    found = counted.filter("places is null").withColumns({"a": F.sum("n").over(everywhere), "id": F.min(place).over(everywhere)})
+    named = [F.when(F.col("id") == place, F.col(c)).alias(c) for c in ("lang", "word")]
+    return materialize(found.filter(F.col("a") >= least).select("chunk", "local", "id", "a", *named), "frequent-words")
 
 
-def _longer(relation: DataFrame, listed: DataFrame, last: bool) -> DataFrame:
-    """Phrases one word longer than those of ``relation`` whose two halves are ``listed``."""
+def _neighbours(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join a relation with itself on adjacent places.
+
+    Returns the pairs found, as ``left * width + right`` in order, the relation of
+    their numbers, with -1 wherever one does not go on, and their counts.
+    """
+    both = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
+    pairs, found, n = np.unique(places[both] * np.int64(width) + places[both + 1], return_inverse=True, return_counts=True)
+    gap = np.diff(both, prepend=both[:1]) > 1
+    joined = np.full(len(both) + int(gap.sum()), -1, np.int32)
+    joined[np.arange(len(both)) + np.cumsum(gap)] = found
+    return pairs, joined, n
+
+
+def _kept(relation: DataFrame, listed: DataFrame) -> DataFrame:
+    """Semi-join a relation with the frequent phrases that its chunks list.
+
+    A relation of words is numbered by words; one with ``ids`` is first joined with
+    itself, as the phrases listed are one word longer.
+    """
 
     def run(relation: pa.Table, listed: pa.Table) -> pa.Table:
-        empty = pa.schema([("chunk", pa.int64()), ("local", pa.int32()), ("n", pa.int64()), ("places", pa.binary()), ("left", pa.int64()), ("right", pa.int64())]).empty_table()
+        names = ["chunk", "n_places", "ids", "places"]
         if not relation.num_rows or not listed.num_rows:
-            return empty
-        places = np.frombuffer(relation.column("places")[0].as_py(), np.int32)
-        local, ids = listed.column("local").to_numpy(), listed.column("id").to_numpy()
-        kept = np.full(max(int(places.max(initial=0)), int(local.max())) + 2, -1, np.int32)  # the last place serves -1
-        kept[local] = np.arange(len(local))
-        places = kept[places]
-        both = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
-        if not len(both):
-            return empty
-        pairs, found, n = np.unique(places[both] * np.int64(len(ids)) + places[both + 1], return_inverse=True, return_counts=True)
-        left, right = np.divmod(pairs, len(ids))
-        following = None
-        if not last:
-            # One -1 between stretches is enough.
-            gap = np.diff(both, prepend=both[0]) > 1
-            following = np.full(len(both) + int(gap.sum()), -1, np.int32)
-            following[np.arange(len(both)) + np.cumsum(gap)] = found
-        chunk = relation.column("chunk")[0].as_py()
-        return pa.Table.from_batches(_rows(chunk, n, {"left": pa.array(ids[left]), "right": pa.array(ids[right])}, following))
-
-    relation = relation.filter("places is not null").select("chunk", "places")
-    schema = "chunk long, local int, n long, places binary, left long, right long"
-    return relation.groupBy("chunk").cogroup(listed.groupBy("chunk")).applyInArrow(run, schema)
+            return pa.schema([(names[0], pa.int64()), (names[1], pa.int64()), (names[2], pa.binary()), (names[3], pa.binary())]).empty_table()
+        (places,) = _unpacked(relation.column("places")[0].as_py(), np.int32)
+        ids = relation.column("ids")[0].as_py()
+        if ids is not None:
+            places = _neighbours(places, len(_unpacked(ids, np.int64)[0]))[1]
+        local = listed.column("local").to_numpy()
+        number = np.full(max(int(places.max(initial=0)), int(local.max())) + 2, -1, np.int32)  # the last one serves -1
+        number[local] = np.arange(len(local))
+        places = number[places]
+        alone = places < 0
+        places = places[~(alone & np.append(True, alone[:-1]))]  # one -1 is enough between stretches
+        row = [relation.column("chunk")[0].as_py(), len(places), _packed(listed.column("id").to_numpy()), _packed(places)]
+        return pa.Table.from_pylist([dict(zip(names, row))], pa.schema([(names[0], pa.int64()), (names[1], pa.int64()), (names[2], pa.binary()), (names[3], pa.binary())]))
+
+    return relation.groupBy("chunk").cogroup(listed.groupBy("chunk")).applyInArrow(run, _RELATION)
+
+
+def _frequent_pairs(relation: DataFrame, least: int, name: str) -> DataFrame:
+    """Phrases one word longer than those of ``relation`` that occur ``least`` times or more.
+
+    Returns where chunks list them, with ``id`` and count ``a``; one row of each
+    phrase has its two halves, ``left`` and ``right``.
+    """
+    shelves = int(relation.agg(F.sum("n_places")).first()[0] or 0) // SHELF_PAIRS + 1
+
+    def shelve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, ids, places in zip(*(batch.column(c).to_pylist() for c in range(3))):
+                (ids,), (places,) = _unpacked(ids, np.int64), _unpacked(places, np.int32)
+                pairs, _, n = _neighbours(places, len(ids))
+                left, right = (ids[side] for side in np.divmod(pairs, len(ids)))
+                mixed = (left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ right.view(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+                shelf = ((mixed >> np.uint64(33)) % np.uint64(shelves)).astype(np.int64)
+                order = np.argsort(shelf, kind="stable")
+                used, begin = np.unique(shelf[order], return_index=True)
+                contents = []
+                for part in np.split(order, begin[1:]) if len(used) else []:
+                    contents.append(_packed(left[part], right[part], n[part].astype(np.int32), np.diff(part, prepend=0).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), chunk)), pa.array(contents, pa.binary())], ["shelf", "chunk", "contents"])
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = [_unpacked(c, np.int64, np.int64, np.int32, np.int32) for c in table.column("contents").to_pylist()]
+        chunk = np.repeat(table.column("chunk").to_numpy(), [len(p[0]) for p in parts])
+        local = np.concatenate([np.cumsum(p[3]) for p in parts])
+        left, right, n = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        order = np.lexsort((right, left))
+        left, right = left[order], right[order]
+        new = np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))
+        total, group = np.add.reduceat(n[order].astype(np.int64), np.flatnonzero(new)), np.cumsum(new) - 1
+        kept = np.flatnonzero(total[group] >= least)
+        order, group, later = order[kept], group[kept], ~new[kept]
+        found = {"chunk": chunk[order], "local": local[order].astype(np.int32), "id": (table.column("shelf")[0].as_py() << 32) + group, "a": total[group]}
+        halves = {"left": pa.array(left[kept], mask=later), "right": pa.array(right[kept], mask=later)}
+        return pa.table({k: pa.array(v) for k, v in found.items()} | halves)
+
+    shelved = relation.select("chunk", "ids", "places").mapInArrow(shelve, "shelf long, chunk long, contents binary")
+    return materialize(shelved.groupBy("shelf").applyInArrow(count, "chunk long, local int, id long, a long, left long, right long"), name)
 
 
 def _joined(groups: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -179,19 +251,18 @@ def collocations(docs: DataFrame, least: int = 30, most_words: int = 4, covered_
     """
     relation = materialize(_words(docs, lang, text), "word-places")
     totals = relation.filter("places is null").groupBy("lang").agg(F.sum("n").alias("n"))
-    groups, listed = _frequent(relation, ["lang", "word"], least, "words")
-    phrases = groups.select("id", "lang", F.col("word").alias("phrase"), "word", "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
-    found = None
+    listed, found = _frequent_words(relation, least), []
+    relation = relation.filter("places is not null").select("chunk", F.lit(None).cast("binary").alias("ids"), "places")
+    phrases = listed.filter("word is not null").select("id", "lang", F.col("word").alias("phrase"), "word", "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
     for words in range(2, most_words + 1):
-        relation = materialize(_longer(relation, listed, words == most_words), f"phrase-places-{words}")
-        groups, listed = _frequent(relation, ["left", "right"], least, f"phrases-{words}")
-        if found is not None:
+        relation = materialize(_kept(relation, listed.select("chunk", "local", "id")), f"places-{words - 1}")
+        listed = _frequent_pairs(relation, least, f"frequent-phrases-{words}")
+        groups = listed.filter("left is not null").select("id", "left", "right", "a")
+        if words > 2:
             # Any longer phrase around one is at most as frequent as that with one word more.
             around = groups.select(F.explode(F.array("left", "right")).alias("id"), "a").groupBy("id").agg(F.max("a").alias("around"))
             inside = F.coalesce(F.col("around").cast("decimal(20, 0)") * 100 >= F.col("a").cast("decimal(20, 0)") * covered_percent, F.lit(False))
             found.append(phrases.join(around, "id", "left").filter(~inside).withColumn("weakest", _weakest_cut(words - 1)))
-        else:
-            found = []
         phrases = materialize(_joined(groups, phrases), f"named-phrases-{words}")
     found.append(phrases.withColumn("weakest", _weakest_cut(most_words)))
     every = None
