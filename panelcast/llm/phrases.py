@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import texts
 from panelcast.session import materialize
 
-CHUNK_WORDS = 3_000_000  # words a chunk holds before it is closed
-SHELF_PAIRS = 2_000_000  # counts that come together in a task
+CHUNK_WORDS = 1_200_000  # words a chunk holds before it is closed
+SHELF_PAIRS = 1_000_000  # counts that come together in a task
 ROWS_AT_ONCE = 1 << 16
 # A word's id is where it was first listed: task, chunk of the task, number in the chunk.
 CHUNK_BITS, LOCAL_BITS = 14, 27
