@@ -60,11 +60,10 @@ def cold_start_values(spark: SparkSession, data_dir: str, cap: int = 100) -> Dat
     features = indicator_pipeline().fit(attrs)
     data = materialize(features.transform(attrs).join(roles, "id", "left").select("id", "known", "role", "g", "weight", "features"), "cold-start-features")
     spec = M.BoostSpec(categorical=(), label="g", weight="weight")
-    train = data.where(F.col("role") == "train")
-    valid = data.where(F.col("role") == "validation")
-    fit = M.fit_with_patience(spec, train, valid, cap, max_bins=32)
-    model = M.gbt(spec, fit.best_round, 32).fit(train)
-    predicted = model.transform(data.where(~F.col("known"))).select("id", F.col("prediction").alias("_p"))
+    # Rows without history have no role: they take no part in the fit and only get forecasts.
+    role = F.when(F.col("role") == "validation", "test").otherwise(F.col("role"))
+    fit = M.boost_with_patience(spec, data.withColumn("role", role), cap, max_bins=32)
+    predicted = fit.scored.where(~F.col("known")).select("id", F.col("forecast").alias("_p"))
     v = F.when(F.col("known"), F.col("g")).otherwise(F.coalesce(F.col("_p"), F.lit(0.0)))
     out = rows.join(predicted, "id", "left").select("id", F.expm1(F.greatest(v, F.lit(0.0))).alias("unit_sales"))
     return out
