@@ -14,6 +14,7 @@ from panelcast.operators import holidays as H
 from panelcast.operators import pairs as PR
 from panelcast.operators import profile as PF
 from panelcast.operators import rollups as RU
+from panelcast.operators.panel import distinct_facts
 from panelcast.plans.common import tables, write_table_output
 from panelcast.session import work_path
 from panelcast.sources.files import write_table
@@ -271,6 +272,45 @@ FROM t JOIN pk USING (store_nbr) LEFT JOIN stores s ON s.store_nbr = t.store_nbr
 """
 
 
+def holiday_sales_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift of each store's sales and traffic on local, regional and national
+    holidays over its ordinary days of the same year and weekday."""
+    t = tables(spark, data_dir)
+    opened = t.store_traffic.select("store_nbr", "date", "transactions").distinct()
+    opened = opened.join(t.stores.select("store_nbr", "city", "state"), "store_nbr")
+    sold = distinct_facts(t.daily_units).groupBy("store_nbr", "date").agg(F.sum("unit_sales").alias("sales"))
+    days = opened.join(sold, ["store_nbr", "date"], "left").fillna(0.0, ["sales"])
+    return H.holiday_lifts(H.mark_holidays(days, t.holiday_events))
+
+
+HOLIDAY_SALES_EFFECT_SQL = """
+WITH sold AS (
+  SELECT store_nbr, date, sum(unit_sales) AS sales
+  FROM (SELECT DISTINCT id, date, store_nbr, item_nbr, unit_sales, onpromotion FROM daily_units) GROUP BY ALL),
+days AS (
+  SELECT t.store_nbr, t.date, t.transactions, coalesce(sold.sales, 0) AS sales,
+    EXISTS (SELECT 1 FROM holiday_events h WHERE h.date = t.date AND h.locale_name = s.city) AS is_local,
+    EXISTS (SELECT 1 FROM holiday_events h WHERE h.date = t.date AND h.locale_name = s.state) AS is_regional,
+    EXISTS (SELECT 1 FROM holiday_events h WHERE h.date = t.date AND h.locale = 'National') AS is_national
+  FROM (SELECT DISTINCT store_nbr, date, transactions FROM store_traffic) t
+  JOIN stores s USING (store_nbr) LEFT JOIN sold ON sold.store_nbr = t.store_nbr AND sold.date = t.date),
+plain AS (
+  SELECT store_nbr, year(date) AS y, dayofweek(date) AS d, avg(sales) AS sales, avg(transactions) AS transactions
+  FROM days WHERE NOT (is_local OR is_regional OR is_national) GROUP BY ALL),
+held AS (
+  SELECT d.*, p.sales AS expected_sales, p.transactions AS expected_transactions
+  FROM days d JOIN plain p ON p.store_nbr = d.store_nbr AND p.y = year(d.date) AND p.d = dayofweek(d.date)),
+named AS (
+  SELECT 'local' AS kind, * FROM held WHERE is_local UNION ALL
+  SELECT 'regional', * FROM held WHERE is_regional UNION ALL
+  SELECT 'national', * FROM held WHERE is_national)
+SELECT store_nbr, kind, count(*) AS n_days,
+  CASE WHEN sum(expected_sales) > 0 THEN sum(sales) / sum(expected_sales) END AS sales_lift,
+  CASE WHEN sum(expected_transactions) > 0 THEN sum(transactions) / sum(expected_transactions) END AS traffic_lift
+FROM named GROUP BY store_nbr, kind
+"""
+
+
 def locale_holiday_overlay(
     spark: SparkSession,
     data_dir: str,

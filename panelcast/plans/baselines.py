@@ -22,6 +22,8 @@ from panelcast.operators import baselines as B
 from panelcast.operators.folds import HALF_MONTH_FOLDS
 from panelcast.operators.panel import SERIES_KEYS, densify_window, distinct_facts, in_range, log_panel
 from panelcast.plans.common import CLIPPED_S, LOG_Y, dense_panel_sql, tables, write_submission
+from panelcast.session import materialize, work_path
+from panelcast.sources.files import write_forecast
 
 HISTORY_START, HISTORY_END = "2017-06-16", "2017-08-15"
 RECENT_START, RECENT_END = "2017-08-01", "2017-08-15"
@@ -162,13 +164,18 @@ FROM forecast_rows r LEFT JOIN m ON m.store_nbr = r.store_nbr AND m.item_nbr = r
 """
 
 
+PROMO_KEYS = ["store_nbr", "item_nbr", "onpromotion"]
+
+
+def promo_means(facts: DataFrame, name: str = "m") -> DataFrame:
+    """Mean log sales of the last 15 days by item, store and promotion, over the densified history."""
+    panel = log_panel(facts, HISTORY_START, HISTORY_END, with_promotion=True)
+    return B.group_mean(panel.filter(in_range("date", RECENT_START, RECENT_END)), PROMO_KEYS, "y", name)
+
+
 def promo_mean_forecast_values(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    panel = log_panel(t.daily_units, HISTORY_START, HISTORY_END, with_promotion=True)
-    recent = panel.filter(in_range("date", RECENT_START, RECENT_END))
-    keys = ["store_nbr", "item_nbr", "onpromotion"]
-    stats = B.group_mean(recent, keys, "y", "m")
-    return B.forecast_rows_from_stat(t.forecast_rows, stats, keys, "m", to_sales=True)
+    return B.forecast_rows_from_stat(t.forecast_rows, promo_means(t.daily_units), PROMO_KEYS, "m", to_sales=True)
 
 
 def promo_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +195,38 @@ FROM forecast_rows r LEFT JOIN m ON m.store_nbr = r.store_nbr AND m.item_nbr = r
 """
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str, cutoff: str = "2017-08-16 06:00:00", tolerance: float = 0.0005) -> DataFrame:
+    """Forecasts that late sales rows change, with their old and new values.
+
+    The old forecast knows the rows loaded before ``cutoff``, the new one all of
+    them; both follow ``promo_mean_forecast``.  Means are compared first, so that
+    only rows whose mean moved are looked up.  Writes the new values as a CSV.
+    """
+    t = tables(spark, data_dir)
+    before = promo_means(t.daily_units.filter(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), "_old")
+    # Written once: both sides read the same table, and a join would mix up their columns.
+    before, after = materialize(before, "means-before"), materialize(promo_means(t.daily_units, "_new"), "means-after")
+    values = {"old_sales": F.expm1(F.coalesce("_old", F.lit(0.0))), "new_sales": F.expm1(F.coalesce("_new", F.lit(0.0)))}
+    moved = before.join(after, PROMO_KEYS, "full").withColumns(values).filter(F.abs(F.col("old_sales") - F.col("new_sales")) > tolerance)
+    changed = materialize(t.forecast_rows.join(moved, PROMO_KEYS).select("id", "old_sales", "new_sales"), "forecast-revisions")
+    write_forecast(changed.select("id", F.col("new_sales").alias("unit_sales")), work_path(spark, "forecast-revisions-csv"))
+    return changed
+
+
+FORECAST_REVISIONS_SQL = f"""
+WITH early AS (SELECT * FROM daily_units WHERE loaded_at < TIMESTAMP '2017-08-16 06:00:00'),
+{dense_panel_sql(HISTORY_START, HISTORY_END, LOG_Y, name="before", facts="early")},
+{dense_panel_sql(HISTORY_START, HISTORY_END, LOG_Y, name="after")},
+o AS (SELECT store_nbr, item_nbr, onpromotion, exp(avg(y)) - 1 AS v FROM before
+      WHERE date BETWEEN DATE '{RECENT_START}' AND DATE '{RECENT_END}' GROUP BY ALL),
+n AS (SELECT store_nbr, item_nbr, onpromotion, exp(avg(y)) - 1 AS v FROM after
+      WHERE date BETWEEN DATE '{RECENT_START}' AND DATE '{RECENT_END}' GROUP BY ALL),
+f AS (SELECT r.id, coalesce(o.v, 0.0) AS old_sales, coalesce(n.v, 0.0) AS new_sales
+      FROM forecast_rows r LEFT JOIN o USING (store_nbr, item_nbr, onpromotion) LEFT JOIN n USING (store_nbr, item_nbr, onpromotion))
+SELECT * FROM f WHERE abs(old_sales - new_sales) > 0.0005
+"""
+
+
 def _median_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     dense = densify_window(t.daily_units, HISTORY_START, HISTORY_END, columns=("unit_sales",))

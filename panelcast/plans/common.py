@@ -30,14 +30,14 @@ def write_table_output(df: DataFrame, name: str) -> DataFrame:
     return exact
 
 
-def dense_panel_sql(start: str, end: str, value_sql: str, name: str = "panel", with_promotion: bool = True) -> str:
+def dense_panel_sql(start: str, end: str, value_sql: str, name: str = "panel", with_promotion: bool = True, facts: str = "daily_units") -> str:
     """DuckDB CTEs for a densified window: observed dates x stores x items,
     exact repeats once, missing cells 0 (and promotion false).  ``value_sql`` is
     an expression of ``{s}`` (the raw sales, 0 for a new cell)."""
     promo = ", COALESCE(f.onpromotion, false) AS onpromotion" if with_promotion else ""
     return f"""
 {name}_facts AS (
-  SELECT DISTINCT id, date, store_nbr, item_nbr, unit_sales, onpromotion FROM daily_units
+  SELECT DISTINCT id, date, store_nbr, item_nbr, unit_sales, onpromotion FROM {facts}
   WHERE date BETWEEN DATE '{start}' AND DATE '{end}'),
 {name}_grid AS (
   SELECT d.date, s.store_nbr, i.item_nbr

@@ -31,7 +31,7 @@ def test_job_matches_sql(spark, mod, job):
 @pytest.mark.parametrize(
     "job",
     ["promo_mean_backtest", "median_backtest", "family_daily_rollup", "ingest_daily_units", "store_holiday_overlay",
-     "validate_daily_units", "lag_features", "fill_for_pairs", "blend_forecasts", "load_submitted_forecast"],
+     "validate_daily_units", "lag_features", "fill_for_pairs", "blend_forecasts", "load_submitted_forecast", "forecast_revisions", "holiday_sales_effect"],
 )
 def test_odd_tables_match_sql(spark, job):
     """The odd copy has nulls, repeated rows and repeated keys."""

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from panel_checks import sf_dir
 from panelcast.functions import calendar as cal
 from panelcast.functions.metrics import nwrmsle
 from panelcast.operators import baselines as B
@@ -151,3 +152,17 @@ def test_narrow_types_casts_known_columns_only(spark):
     out = narrow_types(df)
     assert dict(out.dtypes) == {"store_nbr": "smallint", "item_nbr": "int", "unit_sales": "double", "perishable": "boolean", "other": "string"}
     assert out.first().perishable is True
+
+
+def test_revisions_follow_the_cutoff(spark):
+    """Nothing changes after the last arrival; before the first, every old value is 0;
+    the old forecast with the listed rows replaced is the new one."""
+    from panelcast.plans import baselines
+
+    data = sf_dir("sf0.001")
+    assert baselines.forecast_revisions(spark, data, "2100-01-01 00:00:00").isEmpty()
+    late = baselines.forecast_revisions(spark, data, "2000-01-01 00:00:00")
+    latest = baselines.promo_mean_forecast_values(spark, data)
+    assert late.filter("old_sales != 0").isEmpty()
+    both = latest.join(late, "id", "left")
+    assert both.filter("abs(unit_sales - coalesce(new_sales, 0)) > 0.0005").isEmpty() and not late.isEmpty()
