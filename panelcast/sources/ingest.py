@@ -8,28 +8,35 @@ Rules (shared by the batch job, the merge of late rows and the stream):
 * exact repeated rows count once, and an ``id`` appears once in the table;
 * a missing promotion becomes false; ``day_index`` and ``month`` are added.
 
-The merge writes only what is new: incoming ids already in the table are
-dropped (repeats are exact copies, so the table does not change), and the rest
-is appended into its month partition, including months closed long ago.  When
-an incoming row differs from the stored row of its id, the affected months are
-rewritten through a staging copy so the incoming row replaces the stored one.
-A merge is idempotent: replaying the same rows after a failure adds nothing.
+The table consists of *parts*, folders ``month=.../part=...`` that are written once
+and never changed.  A pointer, written last, names the parts that make up the
+table; readers follow the newest complete pointer.  So a job that stops at any
+moment leaves either the old table or the new one, and at worst some files that no
+pointer names.
+
+A merge reads only the months it brings rows for.  New ids are added as a further
+part of their month.  A month is written anew if a row with new values replaces a
+stored one, or if it has come to many parts.  Replaying a merge adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions import calendar as cal
-from panelcast.session import work_path
+from panelcast.session import materialize
 from panelcast.sources.tables import DAILY_UNITS
 
 HISTORY_START = dt.date(2013, 1, 1)
 HISTORY_END = dt.date(2017, 8, 15)
+MOST_PARTS = 20  # parts of a month before it is written anew
 
 CLEAN_COLUMNS = ("id", "date", "day_index", "month", "store_nbr", "item_nbr", "unit_sales", "onpromotion", "loaded_at")
 
@@ -79,11 +86,6 @@ def clean(valid: DataFrame) -> DataFrame:
     )
 
 
-def read_clean(spark: SparkSession, table_path: str) -> DataFrame:
-    """The month-partitioned table with its declared schema, columns in order."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -91,73 +93,99 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_months(df: DataFrame, table_path: str, mode: str = "append", spread: bool = False) -> None:
-    """Write clean rows into their month partitions; ``overwrite`` replaces only
-    the months present in ``df`` (dynamic partition overwrite).
+def _pointer_numbers(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of all complete pointers, in order."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/_pointers/*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(int(f.getPath().getParent().getName()) for f in found or [])
+
+
+def current_parts(spark: SparkSession, table_path: str) -> list[tuple[dt.date, str]]:
+    """Month and name of every part of the table; their number is bounded by the calendar."""
+    numbers = _pointer_numbers(spark, table_path)
+    if not numbers:
+        return []
+    rows = spark.read.schema("month date, part string").parquet(f"{table_path}/_pointers/{numbers[-1]:09d}").collect()
+    return sorted((r["month"], r["part"]) for r in rows)
+
+
+def switch_parts(spark: SparkSession, table_path: str, parts: Iterable[tuple[dt.date, str]]) -> None:
+    """Make ``parts`` the table.  Fails if another writer took the next number first."""
+    number = (_pointer_numbers(spark, table_path) or [0])[-1] + 1
+    pointer = spark.createDataFrame(sorted(parts), "month date, part string").coalesce(1)
+    pointer.write.mode("errorifexists").parquet(f"{table_path}/_pointers/{number:09d}")
+
+
+def read_clean(spark: SparkSession, table_path: str, months: Iterable[dt.date] | None = None) -> DataFrame:
+    """The month-partitioned table, or some months of it, columns in order."""
+    wanted = None if months is None else set(months)
+    paths = [f"{table_path}/month={m}/part={p}" for m, p in current_parts(spark, table_path) if wanted is None or m in wanted]
+    if not paths:
+        return spark.createDataFrame([], CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).option("basePath", table_path).parquet(*paths).select(*CLEAN_COLUMNS)
+
+
+def write_part(df: DataFrame, table_path: str, spread: bool = False) -> list[tuple[dt.date, str]]:
+    """Write clean rows as one new part of each of their months, which no pointer names yet.
 
     With ``spread`` the rows are range-partitioned on ``(month, id)`` first, so a
     large month is split over many tasks and files instead of landing in one;
     otherwise each task sorts its own rows by month and writes at most one file
     per month (no shuffle, the right choice for a small batch).
     """
-    rows = df.select(*CLEAN_COLUMNS)
+    name = uuid.uuid4().hex[:12]
+    rows = df.select(*CLEAN_COLUMNS).withColumn("part", F.lit(name))
     rows = rows.repartitionByRange("month", "id") if spread else rows.sortWithinPartitions("month")
-    writer = rows.write.mode(mode).partitionBy("month")
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path)
+    rows.write.mode("append").partitionBy("month", "part").parquet(table_path)
+    written = df.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{table_path}/month=*/part={name}")
+    found = written.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).globStatus(written)
+    return [(dt.date.fromisoformat(f.getPath().getParent().getName().removeprefix("month=")), name) for f in found or []]
 
 
 def ingest(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Batch ingest of all raw rows into a new month-partitioned table."""
+    spark = raw.sparkSession
+    if _pointer_numbers(spark, table_path):
+        raise FileExistsError(table_path)
     valid, invalid = split_valid(raw)
-    write_months(valid, table_path, mode="errorifexists", spread=True)
     invalid.write.mode("errorifexists").parquet(quarantine_path)
-    return read_clean(raw.sparkSession, table_path)
+    switch_parts(spark, table_path, write_part(valid, table_path, spread=True))
+    return read_clean(spark, table_path)
 
 
-def merge_by_id(incoming_raw: DataFrame, table_path: str, quarantine_path: str, batch_label: str | None = None) -> None:
+def merge_by_id(
+    incoming_raw: DataFrame, table_path: str, quarantine_path: str, batch_label: str | None = None, dates_change: bool = False
+) -> None:
     """Merge raw rows into the clean table by id (insert new ids, replace
     changed ones) and append their invalid rows to the quarantine.
 
     The incoming rows are expected to be a bounded batch (a load after a
-    cutoff or one micro-batch); the stored table is only read through its
-    ``id`` column, plus the months an id changes in, if any.
+    cutoff or one micro-batch).  An id keeps its date, so only months of incoming
+    rows are read; with ``dates_change`` all months are searched for incoming ids.
     """
     spark = incoming_raw.sparkSession
     valid, invalid = split_valid(incoming_raw)
     # One row per id within the batch.
-    valid = valid.dropDuplicates(["id"])
+    valid = materialize(valid.dropDuplicates(["id"]), "merge-batch")
     qwriter = invalid.withColumn("batch", F.lit(batch_label or "adhoc")).write.partitionBy("batch")
     qwriter.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(quarantine_path)
-    if not table_exists(spark, table_path):
-        write_months(valid, table_path, mode="append")
-        return
-    stored = read_clean(spark, table_path)
-    # Only the id column and the month partition value of the stored table are
-    # scanned to find which incoming ids are new.
-    hits = valid.join(stored.select("id", F.col("month").alias("_stored_month")), "id", "left")
-    inserts = hits.where(F.col("_stored_month").isNull()).drop("_stored_month")
-    moved = hits.where(F.col("_stored_month").isNotNull() & (F.col("_stored_month") != F.col("month")))
-    # Same-month copies are compared in full; the month semi-join lets dynamic
-    # partition pruning read only the months the batch touches.
-    in_months = stored.join(valid.select("month").distinct(), "month", "left_semi")
-    same = [F.col(f"i.{c}").eqNullSafe(F.col(f"s.{c}")) for c in CLEAN_COLUMNS]
-    all_same = same[0]
-    for cond in same[1:]:
-        all_same = all_same & cond
-    changed = valid.alias("i").join(in_months.alias("s"), F.col("i.id") == F.col("s.id")).where(~all_same)
-    if moved.isEmpty() and changed.isEmpty():
-        write_months(inserts, table_path, mode="append")
-        return
-    # Slow path: some ids carry new values.  Rebuild every month that holds an
-    # old or a new version of an incoming id.
-    old_months = stored.join(valid.select("id"), "id", "left_semi").select("month")
-    months = old_months.unionByName(valid.select("month")).distinct()
-    kept = stored.join(months, "month", "left_semi").join(valid.select("id"), "id", "left_anti")
-    staging = work_path(spark, "merge-staging")
-    kept.unionByName(valid.select(*CLEAN_COLUMNS)).write.parquet(staging)
-    write_months(spark.read.schema(CLEAN_SCHEMA).parquet(staging), table_path, mode="overwrite", spread=True)
+    parts = current_parts(spark, table_path)
+    months = {r["month"] for r in valid.select("month").distinct().collect()}
+    stored = read_clean(spark, table_path, None if dates_change else months)
+    before = stored.select(F.col("id").alias("_id"), F.col("month").alias("_month"), F.struct(*CLEAN_COLUMNS).alias("_row"))
+    held = valid.join(before, F.col("id") == F.col("_id"), "left")
+    held = materialize(held.withColumn("_changed", ~F.struct(*CLEAN_COLUMNS).eqNullSafe(F.col("_row"))).drop("_row"), "merge-compared")
+    moved = held.where("_id is not null and _changed").select(F.explode(F.array("month", "_month")).alias("month")).distinct()
+    counts = Counter(m for m, _ in parts)
+    anew = {r["month"] for r in moved.collect()} | {m for m in months if counts[m] >= MOST_PARTS}
+    added = held.where("_id is null").where(~F.col("month").isin(list(anew))) if anew else held.where("_id is null")
+    rows = added.select(*CLEAN_COLUMNS)
+    if anew:
+        kept = read_clean(spark, table_path, anew).join(valid.select("id"), "id", "left_anti").select(*CLEAN_COLUMNS)
+        rows = rows.unionByName(kept).unionByName(valid.where(F.col("month").isin(list(anew))).select(*CLEAN_COLUMNS))
+    written = write_part(rows, table_path, spread=bool(anew))
+    if written or not parts:
+        switch_parts(spark, table_path, [p for p in parts if p[0] not in anew] + written)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

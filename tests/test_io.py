@@ -69,7 +69,46 @@ def test_merge_by_id_is_idempotent_and_replaces(spark):
     assert sorted(got) == [1, 2, 5]
     assert got[5].month == dt.date(2013, 2, 1) and got[5].onpromotion is False and got[1].day_index == 1642
     # A changed row replaces the stored one, also when its month changes.
-    I.merge_by_id(_raw(spark, [(1, dt.date(2017, 6, 30), 1, 10, 9.0, True, t0)]), table, quarantine + "/c", "fix")
+    I.merge_by_id(_raw(spark, [(1, dt.date(2017, 6, 30), 1, 10, 9.0, True, t0)]), table, quarantine + "/c", "fix", dates_change=True)
     got = {r.id: r for r in I.read_clean(spark, table).collect()}
     assert sorted(got) == [1, 2, 5] and got[1].unit_sales == 9.0 and got[1].month == dt.date(2017, 6, 1)
     assert I.read_quarantine(spark, quarantine + "/a").count() == 2
+
+
+@pytest.mark.parametrize("stops_at", ["write_part", "switch_parts"])
+def test_a_merge_that_stops_loses_no_row(spark, monkeypatch, stops_at):
+    """A merge that fails while a month is written anew leaves the old table, and can be run again."""
+    t0 = dt.datetime(2017, 8, 2, 1, 0)
+    base = [(i, dt.date(2017, 5 + i % 3, 1 + i), 1, i, float(i), False, t0) for i in range(1, 20)]
+    table, quarantine = work_path(spark, "stopped_table"), work_path(spark, "stopped_q")
+    before = sorted(I.ingest(_raw(spark, base), table, quarantine + "/a").collect())
+    late = _raw(spark, [(3, dt.date(2017, 5, 4), 1, 3, 30.0, True, t0), (40, dt.date(2017, 5, 9), 1, 40, 4.0, None, t0)])
+    step = getattr(I, stops_at)
+
+    def stopped(*args, **kwargs):
+        if stops_at == "write_part":
+            step(*args, **kwargs)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(I, stops_at, stopped)
+        with pytest.raises(RuntimeError):
+            I.merge_by_id(late, table, quarantine + "/b", "late")
+    assert sorted(I.read_clean(spark, table).collect()) == before
+    I.merge_by_id(late, table, quarantine + "/b", "late")
+    after = {r.id: r for r in I.read_clean(spark, table).collect()}
+    assert len(after) == 20 and after[3].unit_sales == 30.0 and after[40].unit_sales == 4.0
+    assert all(after[r.id] == r for r in before if r.id != 3)
+
+
+def test_parts_of_a_month_are_joined_when_many(spark, monkeypatch):
+    monkeypatch.setattr(I, "MOST_PARTS", 2)
+    t0 = dt.datetime(2017, 8, 2, 1, 0)
+    table, quarantine = work_path(spark, "parts_table"), work_path(spark, "parts_q")
+    for i in range(5):
+        I.merge_by_id(_raw(spark, [(i, dt.date(2017, 7, 1 + i), 1, 1, 1.0, None, t0)]), table, quarantine, str(i))
+    assert sorted(r.id for r in I.read_clean(spark, table).collect()) == [0, 1, 2, 3, 4]
+    assert len(I.current_parts(spark, table)) <= 2
+    other = [(9, dt.date(2017, 6, 1), 1, 1, 1.0, None, t0)]
+    I.merge_by_id(_raw(spark, other), table, quarantine, "other")
+    assert all("month=2017-06-01" in f for f in I.read_clean(spark, table, [dt.date(2017, 6, 1)]).inputFiles())
