@@ -122,7 +122,9 @@ def _long_texts() -> list[tuple[str, str]]:
 def normalised(text: Column) -> Column:
     """The canonical form of a licence text; line breaks stay, all else is one space."""
     text = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)([^\p{L}\n]+[^\n]*|[^\n]*[0-9]{4}[^\n]*)$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$", "")
+    # Terms also speak of "copyright" and number clauses "(c)"; a notice goes on with a sign, a year or a place for one.
+    year = r"[^\p{L}\p{N}\n]*([0-9]{4}|yyyy|year)"
+    text = F.regexp_replace(text, rf"(?m)^[^\p{{L}}\n]*(copyright( *(\(c\)|©)|{year}|[^\n]*[0-9]{{4}})|(\(c\)|©){year})[^\n]*$|^[^\p{{L}}\n]*all rights reserved[^\p{{L}}\n]*$", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     return F.regexp_replace(text, r" ?\n ?", "\n")
 

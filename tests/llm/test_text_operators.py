@@ -11,6 +11,8 @@ import hashlib
 import os
 import random
 import re
+import textwrap
+import time
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -391,3 +393,38 @@ def test_checksum_split_uses_the_decimal_id(spark):
 
     got = {r.doc_id: r.h for r in spark.range(40).withColumnRenamed("id", "doc_id").withColumn("h", held_out()).collect()}
     assert got == {i: zlib.crc32(str(i).encode()) % 4 == 2 for i in range(40)} and hashlib
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<form><div><article><p>one</p></article></div></form>", ["one"]),
+        ("<header><main>one<p>two</main></header>", ["one", "two"]),
+        ("<nav><a href='x'>menu</a> more <article>one</article>", ["one"]),
+        ("<article>one <span class='ad'>buy</span> two</article>", ["one two"]),
+        ("<article>one</article><aside><article>another page</article></aside>", ["one"]),
+        ("<article>one<footer>written by</footer></article>", ["one"]),
+    ],
+)
+def test_markup_around_an_article_does_not_hide_it(page, blocks):
+    assert html.page_blocks(page)[0] == blocks
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a href=", "<script ", "<!", "<div class='", '<p "', "<nav>", "<b><i>"])
+def test_broken_markup_is_read_in_linear_time(broken):
+    began = time.process_time()
+    html.page_blocks(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - began < 20
+
+
+def test_rewrapped_licences_are_recognised(spark):
+    """Short licences and notices wrapped at any width are still the whole text."""
+    known = [(n, t) for n, t in licenses.TEXTS if len(t) > 300] + [(n, t) for n, t in licenses._bsd_texts() if len(t) > 1000][:4]
+    known += [(n, t) for n, t in licenses._long_texts() if n == "Apache-2.0"]
+    rows = []
+    for name, text in known:
+        paragraphs = re.split(r"\n\s*\n", f"Copyright (c) 2020 Some Body\n\n{text}")
+        rows += [(len(rows) + i, name, "\n\n".join(textwrap.fill(p, width) for p in paragraphs)) for i, width in enumerate(range(60, 101, 4))]
+    docs = spark.createDataFrame(rows, "doc_id long, name string, text string")
+    found = licenses.find_licenses(docs).join(docs.select("doc_id", "name"), "doc_id").select("name", "text_license").collect()
+    assert len(found) == len(rows) and not [r for r in found if r["name"] != r["text_license"]]
