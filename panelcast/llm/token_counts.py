@@ -1,6 +1,6 @@
 """Count the tokens of each document in flat token files that have no index.
 
-A flat file is a run of 32-bit little-endian ids in which an end id closes each
+A flat file is a run of little-endian ids of 2 or 4 bytes in which an end id closes each
 document.  Files are cut into blocks, every block is searched for the end id at
 once, and a prefix scan over the blocks of a file carries the open document and
 the number of documents so far from one block to the next.
@@ -16,27 +16,43 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
+FILE_BYTES = 32 << 20
 
 
-def write_flat_files(ids: DataFrame, path: str, end_id: int, most_documents: int = 10_000) -> None:
-    """Write a binary column ``ids`` as flat files of at most ``most_documents`` each.
+def write_flat_files(ids: DataFrame, path: str, end_id: int, width: int = 2, file_bytes: int = FILE_BYTES) -> None:
+    """Write a binary column ``ids`` of 32-bit ids as flat files, each text closed by ``end_id``.
 
-    ``end_id`` is below 65,536: its upper two bytes are zero and serve as the
-    separator of Spark's text writer, which stores all other bytes as they are.
+    Ids take ``width`` bytes, 2 or 4; one that does not fit stops the job.  A file
+    is closed once it has ``file_bytes``.  It ends in a line break, which is less
+    than an id and so ignored.  A null text has only the end id.
     """
-    if not 0 < end_id < 1 << 16:
-        raise ValueError("end_id is from 1 to 65535")
-    low = F.unhex(F.lit(end_id.to_bytes(2, "little").hex()))
-    rows = ids.select(F.concat(F.coalesce("ids", F.unhex(F.lit(""))), low).cast("string").alias("value"))
-    rows.write.option("lineSep", "\0\0").option("maxRecordsPerFile", most_documents).text(path)
+    kind, end = f"<u{width}", np.array([end_id]).astype(f"<u{width}").tobytes()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for raw in batch.column("ids").to_pylist():
+                text = np.frombuffer(raw or b"", "<u4")
+                if len(text) and int(text.max()) >> 8 * width:
+                    raise ValueError(f"an id needs more than {width} bytes")
+                held += [text.astype(kind).tobytes(), end]
+                size += width * (len(text) + 1)
+                if size >= file_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["content"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["content"])
+
+    files = ids.select("ids").mapInArrow(run, "content binary").select(F.col("content").cast("string"))
+    files.write.option("maxRecordsPerFile", 1).text(path)
 
 
-def _ends(end_id: int):
+def _ends(end_id: int, width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for begin, last, raw in zip(*(batch.column(c).to_pylist() for c in ("begin", "last", "ids"))):
-                ids = np.frombuffer(raw, "<u4")
+                ids = np.frombuffer(raw, f"<u{width}", len(raw) // width)
                 ends = np.flatnonzero(ids == end_id)
                 if last and len(ids) and ids[-1] != end_id:  # the file stops inside a document
                     ends = np.append(ends, len(ids))
@@ -46,21 +62,21 @@ def _ends(end_id: int):
     return run
 
 
-def count_tokens(spark: SparkSession, path: str, end_id: int, block_ids: int = BLOCK_IDS) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, end_id: int, width: int = 2, block_ids: int = BLOCK_IDS) -> DataFrame:
     """One row per document: ``file``, ``document`` (its number in the file, from 0),
     ``start`` (its first place) and ``n_tokens``, without the end id.
 
-    A document that the file cuts off counts with what is there.  Empty files
+    Ids take ``width`` bytes.  A document that the file cuts off counts with what is there.  Empty files
     have no documents.
     """
-    size = 4 * block_ids
-    files = spark.read.format("binaryFile").load(path).filter("length > 0")
+    size = width * block_ids
+    files = spark.read.format("binaryFile").load(path).withColumn("length", F.expr(f"length - length % {width}")).filter("length > 0")
     block = F.explode(F.sequence(F.lit(0), F.expr(f"(length - 1) div {size}"))).alias("block")
     blocks = files.select(F.col("path").alias("file"), "length", "content", block).select(
         "file", (F.col("block") * block_ids).alias("begin"), (F.col("length") <= (F.col("block") + 1) * size).alias("last"),
         F.expr(f"substring(content, int(block * {size} + 1), {size})").alias("ids"),
     )
-    ends = blocks.mapInArrow(_ends(end_id), "file string, begin long, ends array<long>")
+    ends = blocks.mapInArrow(_ends(end_id, width), "file string, begin long, ends array<long>")
     before = Window.partitionBy("file").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
     stitched = ends.select(
         "file", "ends",

@@ -229,18 +229,25 @@ def test_direct_codes_of_wide_ids():
     assert file.ids().tolist() == ids.tolist() == [file[i] for i in range(len(ids))]
 
 
-@pytest.mark.parametrize("block", [1 << 20, 7])
-def test_token_counts_of_flat_files(spark, tmp_path, block):
+@pytest.mark.parametrize(("block", "width"), [(1 << 20, 4), (7, 4), (7, 2)])
+def test_token_counts_of_flat_files(spark, tmp_path, block, width):
     rng, sizes = random.Random(8), [0, 0, 5, 1, 30, 0, 14, 7, 6, 2]
-    docs = [[rng.choice([3, 0, 0xFF00, 77, 70000]) for _ in range(n)] for n in sizes]
+    docs = [[rng.choice([3, 0, 0xFF00, 77, 70000 if width == 4 else 7]) for _ in range(n)] for n in sizes]
     frame = spark.createDataFrame([(np.array(d, "<u4").tobytes(),) for d in docs], "ids binary").coalesce(1)
-    token_counts.write_flat_files(frame, str(tmp_path / "flat"), 255, most_documents=6)
-    got = token_counts.count_tokens(spark, str(tmp_path / "flat"), 255, block_ids=block).orderBy("file", "document").collect()
-    assert [r.n_tokens for r in got] == sizes and [r.document for r in got] == [0, 1, 2, 3, 4, 5, 0, 1, 2, 3]
+    token_counts.write_flat_files(frame, str(tmp_path / "flat"), 255, width, file_bytes=42 * width)
+    got = token_counts.count_tokens(spark, str(tmp_path / "flat"), 255, width, block).orderBy("file", "document").collect()
+    assert Counter(r.n_tokens for r in got) == Counter(sizes) and sorted(r.document for r in got) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 5]
     (tmp_path / "open").mkdir()
-    (tmp_path / "open" / "a").write_bytes(np.array([1, 255, 255, 4, 4, 4], "<u4").tobytes())
+    (tmp_path / "open" / "a").write_bytes(np.array([1, 255, 255, 4, 4, 4], f"<u{width}").tobytes())
     (tmp_path / "open" / "empty").write_bytes(b"")
-    assert [(r.start, r.n_tokens) for r in token_counts.count_tokens(spark, str(tmp_path / "open"), 255, block).orderBy("start").collect()] == [(0, 1), (2, 0), (3, 3)]
+    read = token_counts.count_tokens(spark, str(tmp_path / "open"), 255, width, block).orderBy("start").collect()
+    assert [(r.start, r.n_tokens) for r in read] == [(0, 1), (2, 0), (3, 3)]
+
+
+def test_an_id_too_wide_for_a_flat_file_stops_the_job(spark, tmp_path):
+    frame = spark.createDataFrame([(np.array([70000], "<u4").tobytes(),)], "ids binary")
+    with pytest.raises(Exception, match="more than 2 bytes"):
+        token_counts.write_flat_files(frame, str(tmp_path / "wide"), 255)
 
 
 def test_quality_counts_match_brute_force(docs, rows):
