@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import texts
 from panelcast.session import materialize
 
-CHUNK_WORDS = 1_200_000  # words a chunk holds before it is closed
+CHUNK_WORDS = 2_000_000  # words a chunk holds before it is closed
 SHELF_PAIRS = 1_000_000  # counts that come together in a task
 ROWS_AT_ONCE = 1 << 16
 # A word's id is where it was first listed: task, chunk of the task, number in the chunk.
@@ -116,14 +116,14 @@ def _words(docs: DataFrame, lang: str, text: str) -> DataFrame:
 
 
 def _frequent_words(counted: DataFrame, least: int) -> DataFrame:
-    """Where chunks list words that occur ``least`` times or more, with ``id`` and count ``a``.
+    """Where chunks list words that occur ``least`` times or more, with their ``id``.
 
-    One row of each word names it; the others leave ``lang`` and ``word`` null.
+    One row of each word has its count ``a``, ``lang`` and ``word``, which are null in the others.
     """
     everywhere, place = Window.partitionBy("lang", "word"), F.expr(f"shiftleft(chunk, {LOCAL_BITS}) + local")
     found = counted.filter("places is null").withColumns({"a": F.sum("n").over(everywhere), "id": F.min(place).over(everywhere)})
-    named = [F.when(F.col("id") == place, F.col(c)).alias(c) for c in ("lang", "word")]
-    return materialize(found.filter(F.col("a") >= least).select("chunk", "local", "id", "a", *named), "frequent-words")
+    named = [F.when(F.col("id") == place, F.col(c)).alias(c) for c in ("a", "lang", "word")]
+    return materialize(found.filter(F.col("a") >= least).select("chunk", "local", "id", *named), "frequent-words")
 
 
 def _neighbours(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,8 +170,8 @@ def _kept(relation: DataFrame, listed: DataFrame) -> DataFrame:
 def _frequent_pairs(relation: DataFrame, least: int, name: str) -> DataFrame:
     """Phrases one word longer than those of ``relation`` that occur ``least`` times or more.
 
-    Returns where chunks list them, with ``id`` and count ``a``; one row of each
-    phrase has its two halves, ``left`` and ``right``.
+    Returns where chunks list them, with their ``id``; one row of each phrase has
+    its count ``a`` and its two halves, ``left`` and ``right``.
     """
     shelves = int(relation.agg(F.sum("n_places")).first()[0] or 0) // SHELF_PAIRS + 1
 
@@ -201,9 +201,9 @@ def _frequent_pairs(relation: DataFrame, least: int, name: str) -> DataFrame:
         total, group = np.add.reduceat(n[order].astype(np.int64), np.flatnonzero(new)), np.cumsum(new) - 1
         kept = np.flatnonzero(total[group] >= least)
         order, group, later = order[kept], group[kept], ~new[kept]
-        found = {"chunk": chunk[order], "local": local[order].astype(np.int32), "id": (table.column("shelf")[0].as_py() << 32) + group, "a": total[group]}
-        halves = {"left": pa.array(left[kept], mask=later), "right": pa.array(right[kept], mask=later)}
-        return pa.table({k: pa.array(v) for k, v in found.items()} | halves)
+        found = {"chunk": chunk[order], "local": local[order].astype(np.int32), "id": (table.column("shelf")[0].as_py() << 32) + group}
+        once = {"a": pa.array(total[group], mask=later), "left": pa.array(left[kept], mask=later), "right": pa.array(right[kept], mask=later)}
+        return pa.table({k: pa.array(v) for k, v in found.items()} | once)
 
     shelved = relation.select("chunk", "ids", "places").mapInArrow(shelve, "shelf long, chunk long, contents binary")
     return materialize(shelved.groupBy("shelf").applyInArrow(count, "chunk long, local int, id long, a long, left long, right long"), name)

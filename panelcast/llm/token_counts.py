@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
-FILE_BYTES = 32 << 20
+FILE_BYTES = 8 << 20
 
 
 def write_flat_files(ids: DataFrame, path: str, end_id: int, width: int = 2, file_bytes: int = FILE_BYTES) -> None:
