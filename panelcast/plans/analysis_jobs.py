@@ -15,6 +15,7 @@ from panelcast.operators import pairs as PR
 from panelcast.operators import profile as PF
 from panelcast.operators import rollups as RU
 from panelcast.operators.panel import distinct_facts
+from panelcast.operators.summaries import add_monthly_summaries, monthly_distinct_counts
 from panelcast.plans.common import tables, write_table_output
 from panelcast.session import work_path
 from panelcast.sources.files import write_table
@@ -272,6 +273,14 @@ FROM t JOIN pk USING (store_nbr) LEFT JOIN stores s ON s.store_nbr = t.store_nbr
 """
 
 
+def monthly_assortment_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of products and store-product pairs sold in each month and up to its end."""
+    path = work_path(spark, "assortment-summaries")
+    add_monthly_summaries(tables(spark, data_dir).daily_units, path, {"items": ["item_nbr"], "pairs": ["store_nbr", "item_nbr"]})
+    counts = monthly_distinct_counts(spark.read.parquet(path), ["items", "pairs"])
+    return counts.select("month", "n_rows", "approx_items", "approx_pairs", "approx_items_to_date", "approx_pairs_to_date")
+
+
 def holiday_sales_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift of each store's sales and traffic on local, regional and national
     holidays over its ordinary days of the same year and weekday."""

@@ -166,3 +166,25 @@ def test_revisions_follow_the_cutoff(spark):
     assert late.filter("old_sales != 0").isEmpty()
     both = latest.join(late, "id", "left")
     assert both.filter("abs(unit_sales - coalesce(new_sales, 0)) > 0.0005").isEmpty() and not late.isEmpty()
+
+
+def test_monthly_summaries_are_close_and_merge_in_any_order(spark):
+    from panelcast.operators.summaries import add_monthly_summaries, monthly_distinct_counts
+    from panelcast.session import work_path
+
+    facts = spark.read.parquet(f"{sf_dir('sf0.001')}/daily_units.parquet")
+    counted = {"items": ["item_nbr"], "pairs": ["store_nbr", "item_nbr"]}
+    whole, split = work_path(spark, "summaries"), work_path(spark, "summaries")
+    add_monthly_summaries(facts, whole, counted)
+    for part in ("date >= '2016-01-01'", "date < '2016-01-01' and store_nbr > 20", "date < '2016-01-01' and store_nbr <= 20"):
+        add_monthly_summaries(facts.filter(part), split, counted)
+    got = monthly_distinct_counts(spark.read.parquet(whole), list(counted)).orderBy("month").collect()
+    assert got == monthly_distinct_counts(spark.read.parquet(split), list(counted)).orderBy("month").collect()
+    rows = facts.select(F.trunc("date", "month").alias("month"), "store_nbr", "item_nbr").toPandas()
+    assert len(got) == rows["month"].nunique()
+    for r in got:
+        now, past = rows[rows["month"] == r["month"]], rows[rows["month"] <= r["month"]]
+        assert r["n_rows"] == len(now)
+        for name, columns in counted.items():
+            assert r[f"approx_{name}"] == pytest.approx(len(now[columns].drop_duplicates()), rel=0.1)
+            assert r[f"approx_{name}_to_date"] == pytest.approx(len(past[columns].drop_duplicates()), rel=0.1)
