@@ -155,13 +155,18 @@ def _kept(relation: DataFrame, listed: DataFrame) -> DataFrame:
         ids = relation.column("ids")[0].as_py()
         if ids is not None:
             places = _neighbours(places, len(_unpacked(ids, np.int64)[0]))[1]
-        local = listed.column("local").to_numpy()
+        if "listed" in listed.column_names:
+            parts = [_unpacked(c, np.int32, np.int32) for c in listed.column("listed").to_pylist()]
+            local = np.concatenate([p[0] for p in parts])
+            listed_ids = np.concatenate([p[1].astype(np.int64) + (shelf << 32) for shelf, p in zip(listed.column("shelf").to_pylist(), parts)])
+        else:
+            local, listed_ids = listed.column("local").to_numpy(), listed.column("id").to_numpy()
         number = np.full(max(int(places.max(initial=0)), int(local.max())) + 2, -1, np.int32)  # the last one serves -1
         number[local] = np.arange(len(local))
         places = number[places]
         alone = places < 0
         places = places[~(alone & np.append(True, alone[:-1]))]  # one -1 is enough between stretches
-        row = [relation.column("chunk")[0].as_py(), len(places), _packed(listed.column("id").to_numpy()), _packed(places)]
+        row = [relation.column("chunk")[0].as_py(), len(places), _packed(listed_ids), _packed(places)]
         return pa.Table.from_pylist([dict(zip(names, row))], pa.schema([(names[0], pa.int64()), (names[1], pa.int64()), (names[2], pa.binary()), (names[3], pa.binary())]))
 
     return relation.groupBy("chunk").cogroup(listed.groupBy("chunk")).applyInArrow(run, _RELATION)
@@ -170,8 +175,9 @@ def _kept(relation: DataFrame, listed: DataFrame) -> DataFrame:
 def _frequent_pairs(relation: DataFrame, least: int, name: str) -> DataFrame:
     """Phrases one word longer than those of ``relation`` that occur ``least`` times or more.
 
-    Returns where chunks list them, with their ``id``; one row of each phrase has
-    its count ``a`` and its two halves, ``left`` and ``right``.
+    Returns one row for each phrase, with ``id``, count ``a`` and its two halves,
+    ``left`` and ``right``, and one for each chunk and shelf, with ``listed``: which
+    of the chunk's phrases are frequent, and the lower half of their ids.
     """
     shelves = int(relation.agg(F.sum("n_places")).first()[0] or 0) // SHELF_PAIRS + 1
 
@@ -190,6 +196,8 @@ def _frequent_pairs(relation: DataFrame, least: int, name: str) -> DataFrame:
                     contents.append(_packed(left[part], right[part], n[part].astype(np.int32), np.diff(part, prepend=0).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), chunk)), pa.array(contents, pa.binary())], ["shelf", "chunk", "contents"])
 
+    columns = ["shelf", "chunk", "listed", "id", "a", "left", "right"]
+
     def count(table: pa.Table) -> pa.Table:
         parts = [_unpacked(c, np.int64, np.int64, np.int32, np.int32) for c in table.column("contents").to_pylist()]
         chunk = np.repeat(table.column("chunk").to_numpy(), [len(p[0]) for p in parts])
@@ -200,13 +208,19 @@ def _frequent_pairs(relation: DataFrame, least: int, name: str) -> DataFrame:
         new = np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))
         total, group = np.add.reduceat(n[order].astype(np.int64), np.flatnonzero(new)), np.cumsum(new) - 1
         kept = np.flatnonzero(total[group] >= least)
-        order, group, later = order[kept], group[kept], ~new[kept]
-        found = {"chunk": chunk[order], "local": local[order].astype(np.int32), "id": (table.column("shelf")[0].as_py() << 32) + group}
-        once = {"a": pa.array(total[group], mask=later), "left": pa.array(left[kept], mask=later), "right": pa.array(right[kept], mask=later)}
-        return pa.table({k: pa.array(v) for k, v in found.items()} | once)
+        order, group, first = order[kept], group[kept], new[kept]
+        shelf, schema = table.column("shelf")[0].as_py(), pa.schema([(c, pa.binary() if c == "listed" else pa.int64()) for c in columns])
+        phrases = {"id": (shelf << 32) + group[first], "a": total[group[first]], "left": left[kept][first], "right": right[kept][first]}
+        by_chunk = np.argsort(chunk[order], kind="stable")
+        used, begin = np.unique(chunk[order][by_chunk], return_index=True)
+        rows = [by_chunk[lo:hi] for lo, hi in zip(begin, [*begin[1:], len(by_chunk)])]
+        listed = [_packed(local[order[r]].astype(np.int32), group[r].astype(np.int32)) for r in rows]
+        lists = {"shelf": np.full(len(used), shelf), "chunk": used, "listed": pa.array(listed, pa.binary())}
+        filled = [pa.table({c: part[c] if c in part else pa.nulls(n, schema.field(c).type) for c in columns}, schema) for part, n in ((phrases, first.sum()), (lists, len(used)))]
+        return pa.concat_tables(filled)
 
     shelved = relation.select("chunk", "ids", "places").mapInArrow(shelve, "shelf long, chunk long, contents binary")
-    return materialize(shelved.groupBy("shelf").applyInArrow(count, "chunk long, local int, id long, a long, left long, right long"), name)
+    return materialize(shelved.groupBy("shelf").applyInArrow(count, "shelf long, chunk long, listed binary, id long, a long, left long, right long"), name)
 
 
 def _joined(groups: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -252,11 +266,13 @@ def collocations(docs: DataFrame, least: int = 30, most_words: int = 4, covered_
     relation = materialize(_words(docs, lang, text), "word-places")
     totals = relation.filter("places is null").groupBy("lang").agg(F.sum("n").alias("n"))
     listed, found = _frequent_words(relation, least), []
+    places = listed.select("chunk", "local", "id")
     relation = relation.filter("places is not null").select("chunk", F.lit(None).cast("binary").alias("ids"), "places")
     phrases = listed.filter("word is not null").select("id", "lang", F.col("word").alias("phrase"), "word", "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
     for words in range(2, most_words + 1):
-        relation = materialize(_kept(relation, listed.select("chunk", "local", "id")), f"places-{words - 1}")
+        relation = materialize(_kept(relation, places), f"places-{words - 1}")
         listed = _frequent_pairs(relation, least, f"frequent-phrases-{words}")
+        places = listed.filter("listed is not null").select("chunk", "shelf", "listed")
         groups = listed.filter("left is not null").select("id", "left", "right", "a")
         if words > 2:
             # Any longer phrase around one is at most as frequent as that with one word more.

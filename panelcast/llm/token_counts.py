@@ -8,7 +8,7 @@ the number of documents so far from one block to the next.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +19,34 @@ BLOCK_IDS = 1 << 20
 FILE_BYTES = 8 << 20
 
 
-def write_flat_files(ids: DataFrame, path: str, end_id: int, width: int = 2, file_bytes: int = FILE_BYTES) -> None:
-    """Write a binary column ``ids`` of 32-bit ids as flat files, each text closed by ``end_id``.
+def flat_contents(end_id: int, width: int = 2, file_bytes: int = FILE_BYTES) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn batches of ``ids`` (32-bit) into contents of flat files, each text closed by ``end_id``.
 
     Ids take ``width`` bytes, 2 or 4; one that does not fit stops the job.  A file
-    is closed once it has ``file_bytes``.  It ends in a line break, which is less
-    than an id and so ignored.  A null text has only the end id.
+    is closed once it has ``file_bytes``.  A null text has only the end id.
     """
     kind, end = f"<u{width}", np.array([end_id]).astype(f"<u{width}").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held = bytearray()
         for batch in batches:
             for raw in batch.column("ids").to_pylist():
                 text = np.frombuffer(raw or b"", "<u4")
                 if len(text) and int(text.max()) >> 8 * width:
                     raise ValueError(f"an id needs more than {width} bytes")
-                held += [text.astype(kind).tobytes(), end]
-                size += width * (len(text) + 1)
-                if size >= file_bytes:
-                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["content"])
-                    held, size = [], 0
+                held += text.astype(kind).tobytes() + end
+                if len(held) >= file_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([bytes(held)], pa.binary())], ["content"])
+                    held.clear()
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["content"])
+            yield pa.RecordBatch.from_arrays([pa.array([bytes(held)], pa.binary())], ["content"])
 
-    files = ids.select("ids").mapInArrow(run, "content binary").select(F.col("content").cast("string"))
-    files.write.option("maxRecordsPerFile", 1).text(path)
+    return run
+
+
+def write_flat_files(contents: DataFrame, path: str) -> None:
+    """Write each ``content`` as a file.  It ends in a line break, which is less than an id and so ignored."""
+    contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 
 def _ends(end_id: int, width: int):

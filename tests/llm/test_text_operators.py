@@ -234,7 +234,8 @@ def test_token_counts_of_flat_files(spark, tmp_path, block, width):
     rng, sizes = random.Random(8), [0, 0, 5, 1, 30, 0, 14, 7, 6, 2]
     docs = [[rng.choice([3, 0, 0xFF00, 77, 70000 if width == 4 else 7]) for _ in range(n)] for n in sizes]
     frame = spark.createDataFrame([(np.array(d, "<u4").tobytes(),) for d in docs], "ids binary").coalesce(1)
-    token_counts.write_flat_files(frame, str(tmp_path / "flat"), 255, width, file_bytes=42 * width)
+    contents = frame.mapInArrow(token_counts.flat_contents(255, width, file_bytes=42 * width), "content binary")
+    token_counts.write_flat_files(contents, str(tmp_path / "flat"))
     got = token_counts.count_tokens(spark, str(tmp_path / "flat"), 255, width, block).orderBy("file", "document").collect()
     assert Counter(r.n_tokens for r in got) == Counter(sizes) and sorted(r.document for r in got) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 5]
     (tmp_path / "open").mkdir()
@@ -244,10 +245,10 @@ def test_token_counts_of_flat_files(spark, tmp_path, block, width):
     assert [(r.start, r.n_tokens) for r in read] == [(0, 1), (2, 0), (3, 3)]
 
 
-def test_an_id_too_wide_for_a_flat_file_stops_the_job(spark, tmp_path):
+def test_an_id_too_wide_for_a_flat_file_stops_the_job(spark):
     frame = spark.createDataFrame([(np.array([70000], "<u4").tobytes(),)], "ids binary")
     with pytest.raises(Exception, match="more than 2 bytes"):
-        token_counts.write_flat_files(frame, str(tmp_path / "wide"), 255)
+        frame.mapInArrow(token_counts.flat_contents(255), "content binary").collect()
 
 
 def test_quality_counts_match_brute_force(docs, rows):
