@@ -42,6 +42,19 @@ def rows_of(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordB
             yield batch.slice(start, most)
 
 
+def joined(batches: Iterable[pa.RecordBatch], column: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Batches joined until a column has ``least`` bytes of text, the last perhaps with fewer."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += pa.compute.sum(pa.compute.binary_length(batch.column(column))).as_py() or 0
+        if size >= least:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def bytes_of(batches: Iterable[pa.RecordBatch], column: int, most: int) -> Iterator[pa.RecordBatch]:
     """Batches with at most ``most`` bytes of text in a column, or a single row."""
     for batch in batches:

@@ -180,19 +180,26 @@ def test_word_memory_gives_the_ids_of_whole_texts(rows, name, monkeypatch):
     texts += ["one\ntwo.\nThree, \u0130. a\u0130 it's", "a \u0130.\n\u0130,\n\nb", "\nx\u0301y \u03a3\u03c2\u03a3.\nz "]
     monkeypatch.setattr(tokens, "WORDS_KEPT", 50)
     encode = tokens.WordTokens(tokenizer(name))
-    for part in (texts[:9], texts[9:], texts):
-        assert [np.frombuffer(i, "<u4").tolist() for i in encode(part)] == [whole.encode(t, add_special_tokens=False).ids for t in part]
+    for part in (texts[:9], texts[9:], texts, []):
+        got = encode(pa.array(part, pa.string()), np.array([7], "<u4").tobytes()).to_pylist()
+        assert [np.frombuffer(i, "<u4").tolist() for i in got] == [[*whole.encode(t, add_special_tokens=False).ids, 7] for t in part]
+    slices = encode(pa.array(texts).slice(3, 8)).to_pylist()
+    assert [np.frombuffer(i, "<u4").tolist() for i in slices] == [whole.encode(t, add_special_tokens=False).ids for t in texts[3:11]]
 
 
 def test_slices_by_bytes_keep_every_row():
     batch = pa.RecordBatch.from_pydict({"k": range(6), "text": ["ab", None, "x" * 50, "", "éé", "abc"]})
     slices = [s.column(0).to_pylist() for s in batches.bytes_of([batch, batch.slice(0, 0)], 1, 5)]
     assert slices == [[0, 1], [2], [3, 4], [5]]
+    assert [j.column(0).to_pylist() for j in batches.joined(iter([batch, batch.slice(1, 1), batch.slice(0, 2)]), 1, 55)] == [[*range(6)], [1, 0, 1]]
 
 
-@pytest.mark.parametrize("text", ["a b\nc", " a", "a\n", "a  b", "a \nb", "a\n b", "a\n\nb", "a\tb", "a\t b", "a\u00a0\nb", "\u2003a", "", "a"])
-def test_uneven_white_space(text):
-    assert tokens._uneven(text) == bool(re.search(r"\s\s|^\s|\s$", text))
+def test_uneven_white_space():
+    spaces = [chr(c) for c in range(0x3100) if chr(c).isspace()]
+    rows = ["a b\nc", " a", "a\n", "a  b", "a \nb", "a\n b", "a\n\nb", "a\tb", "a\t b", "", "a", *spaces, *(f"a {s}b" for s in spaces), "a\u200bb c"]
+    for text, words in zip(rows, tokens.split_words(pa.array(rows)).to_pylist(), strict=True):
+        uneven = re.search(r"\s\s|^\s|\s$", text)
+        assert words == (re.split(r"(?<=\S) (?=\S)", text) if uneven else text.replace("\n", " \n").split(" "))
 
 
 def test_packing_covers_every_id_once(docs, rows):
