@@ -31,16 +31,20 @@ def _as_text(c):
 
 def column_profile(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """One row per column: rows, distinct values (null counts as one more),
-    nulls, and the minimum and maximum as text.  One aggregate pass per table."""
+    nulls, and the minimum and maximum as text.
+
+    Distinct values are counted a column at a time, each from a scan of that column
+    alone.  Counted together, every row would be copied for each column, and tasks
+    would hold all of these wide copies.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs += [
-            F.count_distinct(F.col(c)).alias(f"_d{i}"),
             F.count_if(F.col(c).isNull()).alias(f"_n{i}"),
             F.min(c).alias(f"_lo{i}"),
             F.max(c).alias(f"_hi{i}"),
         ]
-    one = df.agg(*aggs)
+    one = df.agg(*aggs).withColumns({f"_d{i}": df.select(c).distinct().select(F.count(c)).scalar() for i, c in enumerate(columns)})
     rows = F.array(
         *[
             F.struct(

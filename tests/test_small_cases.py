@@ -14,6 +14,7 @@ from panelcast.functions.metrics import nwrmsle
 from panelcast.operators import baselines as B
 from panelcast.operators import ensemble as E
 from panelcast.operators import features as FE
+from panelcast.operators import profile
 from panelcast.operators import rollups as RU
 from panelcast.operators import windows as W
 from panelcast.operators.neighbors import canberra
@@ -188,3 +189,11 @@ def test_monthly_summaries_are_close_and_merge_in_any_order(spark):
         for name, columns in counted.items():
             assert r[f"approx_{name}"] == pytest.approx(len(now[columns].drop_duplicates()), rel=0.1)
             assert r[f"approx_{name}_to_date"] == pytest.approx(len(past[columns].drop_duplicates()), rel=0.1)
+
+
+def test_distinct_values_are_counted_without_copying_rows(spark):
+    """Counting several columns together would copy each row for each column."""
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, "b"), (2, "b"), (None, None)], "n long, s string")
+    found = profile.column_profile(rows, "t", ["n", "s"])
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.orderBy("column_name").collect()] == [("t", "n", 5, 3, 1, "1", "2"), ("t", "s", 5, 3, 2, "a", "b")]
