@@ -14,6 +14,7 @@ from panelcast.functions.calendar import index_date
 from panelcast.plans.common import tables, write_table_output
 from panelcast.session import work_path
 from panelcast.sources import ingest as I
+from panelcast.sources.files import write_table
 
 
 def ingest_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def export_processed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar dates; also written as CSV."""
     processed = ingest_daily_units(spark, data_dir).drop("date", "month", "loaded_at")
     raw = processed.select("id", index_date("day_index").alias("date"), "store_nbr", "item_nbr", "unit_sales", "onpromotion")
-    return write_table_output(raw, "exported-facts")
+    write_table(raw, work_path(spark, "exported-facts"))
+    return raw
 
 
 EXPORT_PROCESSED_FACTS_SQL = f"""

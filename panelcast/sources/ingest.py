@@ -72,6 +72,16 @@ def split_valid(raw: DataFrame, start: dt.date = HISTORY_START, end: dt.date = H
     return clean(valid), invalid
 
 
+def spread_valid(raw: DataFrame, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END) -> DataFrame:
+    """Clean valid rows, each once, dealt out by ranges of month and id.
+
+    Copies of a row share both, so they meet in one task and the rows are moved once,
+    for dropping repeats and for writing alike.
+    """
+    valid = raw.select(*RAW_COLUMNS).where(validity(start, end)).withColumn("_month", cal.month_start("date"))
+    return clean(valid.repartitionByRange("_month", "id").distinct())
+
+
 def clean(valid: DataFrame) -> DataFrame:
     return valid.select(
         "id",
@@ -147,9 +157,9 @@ def ingest(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     spark = raw.sparkSession
     if _pointer_numbers(spark, table_path):
         raise FileExistsError(table_path)
-    valid, invalid = split_valid(raw)
+    _, invalid = split_valid(raw)
     invalid.write.mode("errorifexists").parquet(quarantine_path)
-    switch_parts(spark, table_path, write_part(valid, table_path, spread=True))
+    switch_parts(spark, table_path, write_part(spread_valid(raw), table_path))
     return read_clean(spark, table_path)
 
 

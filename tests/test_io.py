@@ -112,3 +112,13 @@ def test_parts_of_a_month_are_joined_when_many(spark, monkeypatch):
     other = [(9, dt.date(2017, 6, 1), 1, 1, 1.0, None, t0)]
     I.merge_by_id(_raw(spark, other), table, quarantine, "other")
     assert all("month=2017-06-01" in f for f in I.read_clean(spark, table, [dt.date(2017, 6, 1)]).inputFiles())
+
+
+def test_new_facts_are_moved_once(spark):
+    """Repeats are dropped where the rows are written: one exchange for both."""
+    day = dt.date(2016, 2, 29)
+    rows = [(i, day if i % 3 else None, 1, i % 5, 1.0, None, None) for i in range(60)]
+    raw = spark.createDataFrame(rows * 2, DAILY_UNITS)
+    valid = I.spread_valid(raw)
+    assert valid._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(r["id"] for r in valid.collect()) == [i for i in range(60) if i % 3]
