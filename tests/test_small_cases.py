@@ -18,7 +18,7 @@ from panelcast.operators import profile
 from panelcast.operators import rollups as RU
 from panelcast.operators import windows as W
 from panelcast.operators.neighbors import canberra
-from panelcast.operators.panel import densify
+from panelcast.operators.panel import densify, log_series
 
 D = dt.date
 
@@ -197,3 +197,16 @@ def test_distinct_values_are_counted_without_copying_rows(spark):
     found = profile.column_profile(rows, "t", ["n", "s"])
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.orderBy("column_name").collect()] == [("t", "n", 5, 3, 1, "1", "2"), ("t", "s", 5, 3, 2, "a", "b")]
+
+
+def test_lags_within_a_window_come_from_whole_series(spark, facts):
+    """August 3rd has no rows.  The dense panel must not be sorted to find a series' earlier days."""
+    windows = W.target_source_windows(spark, 2, "2017-08-04", target_len=1, source_len=3, gap=1, step=1)
+    out = FE.source_only_lags(*log_series(facts, "2017-08-01", "2017-08-04"), windows, [1, 2])
+    assert "Window" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.store_nbr, r.item_nbr): (r.window_id, r.y, r.mean, r.lag_1, r.lag_2) for r in out.collect()}
+    one, three, seven = (pytest.approx(math.log1p(v)) for v in (1, 3, 7))
+    assert got == {(1, 10): (0, seven, 0, 0, 0), (1, 20): (0, 0, 0, 0, one), (2, 10): (0, 0, 0, 0, 0), (2, 20): (0, 0, 0, 0, 0)}
+    later = W.target_source_windows(spark, 1, "2017-08-02", target_len=1, source_len=1, gap=1, step=1)
+    first = FE.source_only_lags(*log_series(facts, "2017-08-01", "2017-08-04"), later, [1, 2]).where("store_nbr = 1 and item_nbr = 10").first()
+    assert (first["mean"], first.lag_1, first.lag_2) == (three, three, 0)
