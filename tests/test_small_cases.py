@@ -18,7 +18,7 @@ from panelcast.operators import profile
 from panelcast.operators import rollups as RU
 from panelcast.operators import windows as W
 from panelcast.operators.neighbors import canberra
-from panelcast.operators.panel import densify, log_series
+from panelcast.operators.panel import densify, log_panel, log_series
 
 D = dt.date
 
@@ -210,3 +210,12 @@ def test_lags_within_a_window_come_from_whole_series(spark, facts):
     later = W.target_source_windows(spark, 1, "2017-08-02", target_len=1, source_len=1, gap=1, step=1)
     first = FE.source_only_lags(*log_series(facts, "2017-08-01", "2017-08-04"), later, [1, 2]).where("store_nbr = 1 and item_nbr = 10").first()
     assert (first["mean"], first.lag_1, first.lag_2) == (three, three, 0)
+
+
+def test_window_means_of_whole_series_equal_those_of_the_dense_panel(spark, facts):
+    windows = W.target_source_windows(spark, 2, "2017-08-04", target_len=1, source_len=2, gap=1, step=1)
+    combos = {"a": ["item_nbr"], "b": ["store_nbr", "item_nbr"], "c": ["store_nbr", "item_nbr", "onpromotion"]}
+    out = FE.series_window_means(*log_series(facts, "2017-08-01", "2017-08-04"), windows, combos)
+    assert "Window" not in out._jdf.queryExecution().optimizedPlan().toString()
+    dense = FE.source_window_means(log_panel(facts, "2017-08-01", "2017-08-04"), windows, combos)
+    assert out.count() == 12 and sorted(map(str, out.select(dense.columns).collect())) == sorted(map(str, dense.collect()))
